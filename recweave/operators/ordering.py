@@ -60,14 +60,25 @@ def _offsets(bucketed: DataFrame, sum_cols: dict[str, Column]) -> DataFrame:
 def dense_index(keys: DataFrame, key: str, index_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """0-based rank of each distinct key in ascending order, without gaps."""
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    n = distinct.count()
-    cuts = range_boundaries(distinct, key, n, rows_per_bucket)
-    b = distinct.withColumn("_bucket", bucket_of(key, cuts))
-    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1)
+    return ordered_index(distinct, key, [], index_col, rows_per_bucket).select(key, index_col)
+
+
+def ordered_index(
+    rows: DataFrame, first: str, rest: list[str], index_col: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """0-based position of each row in ascending (first, *rest) order; rows must be unique in that order.
+
+    Ranges are cut on ``first`` only, so rows sharing it stay in one range.
+    """
+    n = rows.count()
+    cuts = range_boundaries(rows, first, n, rows_per_bucket)
+    b = rows.withColumn("_bucket", bucket_of(first, cuts))
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(first, *rest)) - 1)
     offs = _offsets(b, {"n": F.lit(1)})
     return (
         local.join(F.broadcast(offs), "_bucket")
-        .select(key, (F.col("_off_n") + F.col("_local")).cast("long").alias(index_col))
+        .withColumn(index_col, (F.col("_off_n") + F.col("_local")).cast("long"))
+        .drop("_bucket", "_local", "_off_n")
     )
 
 
