@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recweave.operators import content, features, itemknn, metrics, recommend, similarity
 from recweave.operators.ratings import part
+from recweave.plans.preparation import CHRONOLOGICAL_SPLIT_SQL as _SPLIT
 from recweave.plans.preparation import movie_split, review_split_of
 from recweave.sources.tables import read_table
 
@@ -190,3 +191,58 @@ def elbow_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+TRAIN_SQL = f"SELECT user_id, movie_id, rating FROM ({_SPLIT}) WHERE part = 'train'"
+
+
+def item_neighbors_sql(k: int) -> str:
+    """Every other train movie as a candidate (distance 1 when not co-rated), k smallest distances."""
+    return f"""
+WITH tr AS ({TRAIN_SQL}),
+nrm AS (SELECT movie_id, sqrt(sum(rating * rating)) AS nrm FROM tr GROUP BY movie_id),
+dots AS (SELECT a.movie_id AS i, b.movie_id AS j, sum(a.rating * b.rating) AS d
+         FROM tr a JOIN tr b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+cand AS (SELECT x.movie_id AS i, y.movie_id AS j,
+           1 - coalesce(d.d, 0) / (x.nrm * y.nrm) AS distance
+         FROM nrm x JOIN nrm y ON x.movie_id <> y.movie_id LEFT JOIN dots d ON d.i = x.movie_id AND d.j = y.movie_id)
+SELECT i AS movie_id, rank::INT AS rank, j AS nbr_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY i ORDER BY round(distance, 12), j) AS rank FROM cand) WHERE rank <= {k}"""
+
+
+ITEM_COSINE_NEIGHBORS_SQL = item_neighbors_sql(10)
+
+
+def predict_item_knn_sql(weight: str) -> str:
+    w = "n.distance" if weight == "distance" else "1 - n.distance"
+    return f"""
+WITH s AS ({_SPLIT}), tr AS (SELECT user_id, movie_id, rating FROM s WHERE part = 'train'),
+te AS (SELECT user_id, movie_id, rating FROM s WHERE part = 'test'),
+n AS ({ITEM_COSINE_NEIGHBORS_SQL}),
+c AS (SELECT te.user_id, te.movie_id, sum(({w}) * tr.rating) AS num, sum(abs({w})) AS den
+      FROM te JOIN n ON n.movie_id = te.movie_id JOIN tr ON tr.user_id = te.user_id AND tr.movie_id = n.nbr_id GROUP BY 1, 2),
+um AS (SELECT user_id, avg(rating) AS m FROM tr GROUP BY user_id),
+ki AS (SELECT DISTINCT movie_id FROM tr)
+SELECT te.user_id, te.movie_id, te.rating,
+  CASE WHEN um.m IS NULL OR ki.movie_id IS NULL THEN 0.0
+       WHEN c.den IS NULL OR c.den = 0 THEN um.m
+       ELSE greatest(1.0, least(5.0, c.num / c.den)) END AS prediction
+FROM te LEFT JOIN c USING (user_id, movie_id) LEFT JOIN um USING (user_id) LEFT JOIN ki USING (movie_id)"""
+
+
+PREDICT_ITEM_KNN_SQL = predict_item_knn_sql("distance")
+PREDICT_ITEM_KNN_SIMILARITY_SQL = predict_item_knn_sql("similarity")
+
+ITEM_KNN_RMSE_JOB_SQL = f"""
+SELECT count(*)::BIGINT AS test_pairs, sqrt(avg(power(rating - prediction, 2))) AS rmse FROM ({PREDICT_ITEM_KNN_SQL})"""
+
+RECOMMEND_UNSEEN_SQL = f"""
+WITH s AS ({_SPLIT}),
+pop AS (SELECT movie_id, count(DISTINCT user_id) AS score FROM s WHERE part = 'train' GROUP BY movie_id),
+u AS (SELECT DISTINCT user_id FROM s),
+cand AS (SELECT u.user_id, pop.movie_id, pop.score FROM u CROSS JOIN pop
+         WHERE pop.score > 0 AND NOT EXISTS (SELECT 1 FROM s t WHERE t.part = 'test' AND t.user_id = u.user_id AND t.movie_id = pop.movie_id))
+SELECT user_id, rank::INT AS rank, movie_id, score::BIGINT AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM cand) WHERE rank <= 10"""

@@ -66,7 +66,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     locally checkpointed blocks.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def ship_by_value(module_name: str) -> None:
