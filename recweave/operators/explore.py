@@ -94,30 +94,43 @@ def top_rating_sum(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFr
     )
 
 
-def top_count_by_age_group(ratings: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
-    """Per viewer age group, the n most-rated movies."""
-    v = clean_viewers(viewers).select("user_id", "age_group")
+def _viewer_groups(viewers: DataFrame, group: str) -> DataFrame:
+    """``user_id`` and one cleaned viewer attribute (``gender`` or ``age_group``), null groups dropped."""
+    return clean_viewers(viewers).where(F.col(group).isNotNull()).select("user_id", group)
+
+
+def top_count_by(ratings: DataFrame, viewers: DataFrame, group: str, n: int = 10) -> DataFrame:
+    """Per viewer group, the n most-rated movies (ties by smaller id)."""
     per = (
-        valid_ratings(ratings).select("user_id", "movie_id").join(v, "user_id")
-        .groupBy("age_group", "movie_id").agg(F.count(F.lit(1)).alias("ratings"))
+        valid_ratings(ratings).select("user_id", "movie_id").join(_viewer_groups(viewers, group), "user_id")
+        .groupBy(group, "movie_id").agg(F.count(F.lit(1)).alias("ratings"))
     )
-    return _ranked(per, n, [F.desc("ratings"), "movie_id"], ["age_group"]).select(
-        "age_group", F.col("rank").cast("int"), "movie_id", F.col("ratings").cast("long")
+    return _ranked(per, n, [F.desc("ratings"), "movie_id"], [group]).select(
+        group, F.col("rank").cast("int"), "movie_id", F.col("ratings").cast("long")
     )
 
 
-def top_sum_by_gender(ratings: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
-    """Per viewer gender (null dropped), the n movies with the largest rating total."""
-    v = clean_viewers(viewers).where(F.col("gender").isNotNull()).select("user_id", "gender")
+def top_sum_by(ratings: DataFrame, viewers: DataFrame, group: str, n: int = 10) -> DataFrame:
+    """Per viewer group, the n movies with the largest rating total (ties by smaller id)."""
     per = (
-        valid_ratings(ratings).select("user_id", "movie_id", "rating").join(v, "user_id")
-        .groupBy("gender", "movie_id").agg(F.sum("rating").cast("long").alias("total"))
+        valid_ratings(ratings).select("user_id", "movie_id", "rating").join(_viewer_groups(viewers, group), "user_id")
+        .groupBy(group, "movie_id").agg(F.sum("rating").cast("long").alias("total"))
     )
-    return _ranked(per, n, [F.desc("total"), "movie_id"], ["gender"]).select(
-        "gender", F.col("rank").cast("int"), "movie_id", "total"
+    return _ranked(per, n, [F.desc("total"), "movie_id"], [group]).select(
+        group, F.col("rank").cast("int"), "movie_id", "total"
     )
 
 
+def top_count_by_age_group(ratings: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
+    """Per viewer age group, the n most-rated movies."""
+    return top_count_by(ratings, viewers, "age_group", n)
+
+
+def top_sum_by_gender(ratings: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
+    """Per viewer gender (null dropped), the n movies with the largest rating total."""
+    return top_sum_by(ratings, viewers, "gender", n)
+
+
 def low_total_weights(ratings: DataFrame, limit: int = 10) -> DataFrame:
     """Movies whose rating total is in (0, limit], weighted limit + 1 - total."""
     per = valid_ratings(ratings).groupBy("movie_id").agg(F.sum("rating").cast("long").alias("total"))

@@ -51,6 +51,16 @@ def top_sum_by_group(spark: SparkSession, root: str) -> DataFrame:
     return explore.top_sum_by_gender(_t(spark, root, "movie_ratings"), _t(spark, root, "viewers"))
 
 
+def top_count_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-rated movies within each viewer gender."""
+    return explore.top_count_by(_t(spark, root, "movie_ratings"), _t(spark, root, "viewers"), "gender")
+
+
+def top_sum_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies with the largest rating total within each viewer age group."""
+    return explore.top_sum_by(_t(spark, root, "movie_ratings"), _t(spark, root, "viewers"), "age_group")
+
+
 def low_total_weights(spark: SparkSession, root: str) -> DataFrame:
     return explore.low_total_weights(_t(spark, root, "movie_ratings"))
 
@@ -223,6 +233,18 @@ WITH c AS (SELECT v.gender, r.movie_id, sum(r.rating) AS total FROM movie_rating
 SELECT gender, rank::INT AS rank, movie_id, total::BIGINT AS total FROM (
   SELECT *, row_number() OVER (PARTITION BY gender ORDER BY total DESC, movie_id) AS rank FROM c) WHERE rank <= 10"""
 
+TOP_COUNT_BY_GENDER_SQL = f"""
+WITH c AS (SELECT v.gender, r.movie_id, count(*) AS ratings FROM movie_ratings r
+           JOIN ({CLEAN_VIEWERS_SQL}) v USING (user_id) WHERE {VALID_SQL} AND v.gender IS NOT NULL GROUP BY 1, 2)
+SELECT gender, rank::INT AS rank, movie_id, ratings::BIGINT AS ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY gender ORDER BY ratings DESC, movie_id) AS rank FROM c) WHERE rank <= 10"""
+
+TOP_SUM_BY_AGE_GROUP_SQL = f"""
+WITH c AS (SELECT v.age_group, r.movie_id, sum(r.rating) AS total FROM movie_ratings r
+           JOIN ({CLEAN_VIEWERS_SQL}) v USING (user_id) WHERE {VALID_SQL} GROUP BY 1, 2)
+SELECT age_group, rank::INT AS rank, movie_id, total::BIGINT AS total FROM (
+  SELECT *, row_number() OVER (PARTITION BY age_group ORDER BY total DESC, movie_id) AS rank FROM c) WHERE rank <= 10"""
+
 LOW_TOTAL_WEIGHTS_SQL = f"""
 SELECT movie_id, total::BIGINT AS total, (11 - total)::BIGINT AS weight FROM (
   SELECT movie_id, sum(rating) AS total FROM movie_ratings WHERE {VALID_SQL} GROUP BY movie_id) WHERE total > 0 AND total <= 10"""

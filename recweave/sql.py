@@ -22,6 +22,8 @@ def reference_sql() -> dict[str, str]:
         "top_count_by_group": ex.TOP_COUNT_BY_GROUP_SQL,
         "top_rating_sum": ex.TOP_RATING_SUM_SQL,
         "top_sum_by_group": ex.TOP_SUM_BY_GROUP_SQL,
+        "top_count_by_gender": ex.TOP_COUNT_BY_GENDER_SQL,
+        "top_sum_by_age_group": ex.TOP_SUM_BY_AGE_GROUP_SQL,
         "low_total_weights": ex.LOW_TOTAL_WEIGHTS_SQL,
         "monthly_mean_rating": ex.MONTHLY_MEAN_RATING_SQL,
         "monthly_rating_composition": ex.MONTHLY_RATING_COMPOSITION_SQL,

@@ -77,6 +77,26 @@ def test_item_knn_fixture(spark):
     assert math.isclose(s, 3.866576, abs_tol=1e-6)
 
 
+@pytest.mark.parametrize("chunk_items", [3, 7, 10_000])
+def test_item_dot_products_split_hot_user(spark, chunk_items):
+    # One viewer rates 40 of 45 items (a third of all rows and more); others rate a few; one rates a single item.
+    rng = np.random.default_rng(5)
+    rows = [(1, i, float(rng.integers(1, 6))) for i in range(40)]
+    for u in range(2, 30):
+        for i in rng.choice(45, size=int(rng.integers(1, 6)), replace=False):
+            rows.append((u, int(i), float(rng.integers(1, 6))))
+    rows.append((99, 44, 2.0))
+    df = spark.createDataFrame(rows, "u long, i long, r double")
+    got = {(r["i"], r["j"]): r["d"] for r in similarity.item_dot_products(df, "u", "i", "r", 4, chunk_items).collect()}
+    pdf = pd.DataFrame(rows, columns=["u", "i", "r"])
+    m = pdf.merge(pdf, on="u")
+    m = m[m["i_x"] < m["i_y"]]
+    want = (m["r_x"] * m["r_y"]).groupby([m["i_x"], m["i_y"]]).sum().to_dict()
+    assert set(got) == set(want)
+    for key, v in want.items():
+        assert math.isclose(got[key], v, abs_tol=1e-9)
+
+
 def test_tune_k_matches_separate_fits(spark):
     from recweave.operators.ratings import part
     from recweave.plans.preparation import movie_split
