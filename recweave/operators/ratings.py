@@ -15,6 +15,10 @@ from recweave.functions.columns import valid_rating
 from recweave.operators.ordering import exclusive_prefix_sums
 
 DEFAULT_RATIOS = (("test", 0.1), ("validation", 0.2), ("train", 0.7))
+# Users with more pairs than this are ranked in time ranges of about this many pairs.
+HOT_USER_ROWS = 1_000_000
+# Most time ranges one hot user is cut into (more rows per range beyond that).
+MAX_USER_RANGES = 1024
 
 
 def explicit_ratings(
@@ -121,6 +125,16 @@ def split_sizes(
     ratios: Sequence[tuple[str, float]] = DEFAULT_RATIOS,
     rows_per_bucket: int | None = None,
 ) -> DataFrame:
+    """Per user: number of pairs n and the size of each non-final part (see ``_split_sizes``)."""
+    return _split_sizes(explicit, user, ratios, rows_per_bucket)[0]
+
+
+def _split_sizes(
+    explicit: DataFrame,
+    user: str,
+    ratios: Sequence[tuple[str, float]],
+    rows_per_bucket: int | None,
+) -> tuple[DataFrame, int]:
     """Per user: number of pairs n and the size of each non-final part.
 
     Users are taken in ascending id. A part's cut is floor(n*r) while the
@@ -134,7 +148,7 @@ def split_sizes(
     head = list(ratios[:-1])
     for j, (_, r) in enumerate(head):
         stats = stats.withColumn(f"_fl{j}", F.floor(F.col("n") * F.lit(r)).cast("long"))
-    cnt = stats.agg(F.count(F.lit(1)).alias("u"), F.sum("n").alias("nnz")).first()
+    cnt = stats.agg(F.count(F.lit(1)).alias("u"), F.sum("n").alias("nnz"), F.max("n").alias("top")).first()
     n_users, nnz = int(cnt["u"]), int(cnt["nnz"] or 0)
     kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     stats = exclusive_prefix_sums(stats, user, [f"_fl{j}" for j in range(len(head))], n_rows=n_users, **kw)
@@ -148,7 +162,45 @@ def split_sizes(
         size = F.least(cut, left)
         sizes.append(size.alias(f"size{j}"))
         left = left - size
-    return stats.select(user, "n", *sizes)
+    return stats.select(user, "n", *sizes), int(cnt["top"] or 0)
+
+
+def newest_first_rank(
+    rows: DataFrame, counts: DataFrame, user: str, item: str, ts: str, hot_rows: int = HOT_USER_ROWS,
+    top: int | None = None,
+) -> DataFrame:
+    """Add ``_rn``: row number per user over ``ts`` descending, then ``item`` descending.
+
+    ``counts(user, n)`` gives each user's row count and ``top`` the largest
+    (computed when not given). A user with more than
+    ``hot_rows`` rows is cut into ranges of ``ts`` at approximate quantiles
+    (a partial aggregate, so the hot user is never gathered in one task);
+    each range is ranked in its own window and shifted by the sizes of the
+    newer ranges. Rows with equal ``ts`` share a range, so the ranks equal
+    those of one window over the whole user.
+    """
+    if top is None:
+        top = counts.agg(F.max("n").alias("m")).first()["m"] or 0
+    hot = counts.where(F.col("n") > hot_rows)
+    pieces = min(MAX_USER_RANGES, -(-int(top) // hot_rows)) if top > hot_rows else 1
+    if pieces <= 1:
+        w = Window.partitionBy(user).orderBy(F.col(ts).desc(), F.col(item).desc())
+        return rows.withColumn("_rn", F.row_number().over(w))
+    probs = [k / pieces for k in range(1, pieces)]
+    cuts = rows.join(hot.select(user), user, "left_semi").groupBy(user).agg(
+        F.percentile_approx(F.col(ts), probs, 10_000).alias("_cuts")
+    )
+    ranged = rows.join(cuts, user, "left").withColumn(
+        "_rg", F.coalesce(F.size(F.filter("_cuts", lambda c: c > F.col(ts))), F.lit(0))
+    ).drop("_cuts")
+    w = Window.partitionBy(user, "_rg").orderBy(F.col(ts).desc(), F.col(item).desc())
+    local = ranged.withColumn("_lr", F.row_number().over(w))
+    sizes = ranged.groupBy(user, "_rg").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(user).orderBy("_rg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(user, "_rg", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    return local.join(offsets, [user, "_rg"]).withColumn("_rn", F.col("_off") + F.col("_lr")).drop(
+        "_rg", "_lr", "_off"
+    )
 
 
 def chronological_split(
@@ -158,15 +210,15 @@ def chronological_split(
     ts: str = "last_ts",
     ratios: Sequence[tuple[str, float]] = DEFAULT_RATIOS,
     rows_per_bucket: int | None = None,
+    hot_rows: int = HOT_USER_ROWS,
 ) -> DataFrame:
     """Split each user's pairs newest first into parts by ratio (see ``split_sizes``).
 
     Within a user, pairs are ordered by ``ts`` descending, then ``item``
     descending. Output: the explicit rows plus ``part``.
     """
-    sizes = split_sizes(explicit, user, ratios, rows_per_bucket)
-    w = Window.partitionBy(user).orderBy(F.col(ts).desc(), F.col(item).desc())
-    ranked = explicit.join(sizes, user).withColumn("_rn", F.row_number().over(w))
+    sizes, top = _split_sizes(explicit, user, ratios, rows_per_bucket)
+    ranked = newest_first_rank(explicit.join(sizes, user), sizes.select(user, "n"), user, item, ts, hot_rows, top)
     names = [n for n, _ in ratios]
     bound = F.lit(0)
     part = None

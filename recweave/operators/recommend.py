@@ -66,14 +66,23 @@ def top_n_padded(
     return rank_top_n(cand, keys, item, n).select(*keys, "rank", item, "score")
 
 
-def popular_unseen(split: DataFrame, n: int = 10, user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """Most popular train items per user (distinct train users), excluding the user's test items.
+# Parts of the split whose pairs a list may not contain, by exclusion mode.
+EXCLUDED_PARTS = {"test": ["test"], "train": ["train"], "all": ["train", "validation", "test"]}
 
-    A user with t test items needs at most the n + t most popular items as
-    candidates, so candidates are bounded by the test pairs plus n per user.
+
+def popular_unseen(
+    split: DataFrame, n: int = 10, user: str = "user_id", item: str = "movie_id", exclude: str = "test",
+) -> DataFrame:
+    """Most popular train items per user (distinct train users), excluding the user's own pairs.
+
+    ``exclude`` names the parts whose pairs are left out: ``test`` (the
+    default; test items can then never be hits), ``train`` (already seen
+    items) or ``all``. A user with t excluded pairs needs at most the n + t
+    most popular items as candidates, so candidates are bounded by the
+    excluded pairs plus n per user.
     """
     train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test").select(user, item)
+    test = split.where(F.col("part").isin(EXCLUDED_PARTS[exclude])).select(user, item)
     pop = train.groupBy(item).agg(F.count_distinct(user).alias("score")).where(F.col("score") > 0)
     pos = ordered_index(pop.withColumn("_neg", -F.col("score")), "_neg", [item], "_pos").select("_pos", item, "score")
     n_pop = pos.count()

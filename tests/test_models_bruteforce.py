@@ -204,6 +204,25 @@ def test_recommend_unseen_never_lists_test_pairs(spark):
     assert lists.join(test, ["user_id", "movie_id"]).count() == 0
 
 
+@pytest.mark.parametrize("exclude", ["train", "all"])
+def test_popular_unseen_exclusion_modes_match_brute_force(spark, exclude):
+    from recweave.operators import recommend
+    from recweave.plans.preparation import movie_split
+
+    split = movie_split(spark, data_dir("odd")).cache()
+    got = {(r["user_id"], r["rank"]): r["movie_id"] for r in recommend.popular_unseen(split, 10, exclude=exclude).collect()}
+    pdf = split.toPandas()
+    train = pdf[pdf["part"] == "train"]
+    pop = train.groupby("movie_id")["user_id"].nunique()
+    order = sorted(pop.index, key=lambda m: (-pop[m], m))
+    banned = pdf[pdf["part"].isin(recommend.EXCLUDED_PARTS[exclude])].groupby("user_id")["movie_id"].apply(set).to_dict()
+    want = {}
+    for u in pdf["user_id"].unique():
+        picks = [m for m in order if m not in banned.get(u, set())][:10]
+        want.update({(u, k + 1): m for k, m in enumerate(picks)})
+    assert got == want
+
+
 def test_content_tuning_matches_single_k(spark):
     root = data_dir("sf0.01")
     split = models.review_split(spark, root).cache()

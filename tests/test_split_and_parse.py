@@ -124,3 +124,28 @@ def test_sectioned_job_writes_and_returns_rows(spark, tmp_path):
     out = jobs.read_sectioned_ratings(spark, data_dir("odd"), out_dir=str(tmp_path / "run"))
     assert out.columns == ["title_id", "customer_id", "rating", "rated_on"]
     assert (tmp_path / "run" / "quarantine").exists()
+
+
+@pytest.mark.parametrize("hot_rows", [3, 10])
+def test_hot_user_ranking_equals_one_window(spark, hot_rows):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # One user with 40 pairs (a third of the rows and more), many sharing a timestamp; others with a few.
+    rows = [(1, i, 100 + (i // 4)) for i in range(40)]
+    rows += [(u, i, 50 + i % 3) for u in range(2, 12) for i in range(u % 5 + 1)]
+    rows += [(20, 7, 5)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, last_ts long")
+    counts = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    got = {(r["user_id"], r["movie_id"]): r["_rn"]
+           for r in rt.newest_first_rank(df, counts, "user_id", "movie_id", "last_ts", hot_rows).collect()}
+    w = Window.partitionBy("user_id").orderBy(F.desc("last_ts"), F.desc("movie_id"))
+    want = {(r["user_id"], r["movie_id"]): r["_rn"] for r in df.withColumn("_rn", F.row_number().over(w)).collect()}
+    assert got == want
+
+
+def test_split_with_hot_user_ranges_is_unchanged(spark):
+    explicit = rt.explicit_ratings(read_table(spark, data_dir("sf0.01"), "movie_ratings"))
+    plain = {tuple(r) for r in rt.chronological_split(explicit).collect()}
+    ranged = {tuple(r) for r in rt.chronological_split(explicit, hot_rows=20).collect()}
+    assert plain == ranged
