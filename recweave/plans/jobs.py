@@ -47,12 +47,18 @@ def ingest_movie_ratings(spark: SparkSession, root: str, out_dir: str | None = N
         .when(F.col("_v").isNull(), F.lit("unknown viewer"))
         .when(F.col("_m").isNull(), F.lit("unknown movie"))
     )
-    tagged = j.select(*log.columns, reason.alias("reason"))
-    write_table(tagged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine"))
-    clean = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
-    clean = clean.withColumn("year_month", epoch_month("rated_at"))
-    path = os.path.join(out, "ratings")
-    write_table(clean.repartition("year_month"), path, partition_by=["year_month"])
+    # Both outputs come from one pass over the log.
+    tagged = j.select(*log.columns, reason.alias("reason")).persist()
+    try:
+        write_table(tagged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine"))
+        clean = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates()
+        clean = clean.withColumn("year_month", epoch_month("rated_at"))
+        path = os.path.join(out, "ratings")
+        # Rebalance: adaptive execution splits a month holding much of the log over
+        # several tasks (several files) and merges small months, before the partitioned write.
+        write_table(clean.hint("rebalance", "year_month"), path, partition_by=["year_month"])
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(path).select("user_id", "movie_id", "rating", "rated_at", "received_at", "year_month")
 
 
