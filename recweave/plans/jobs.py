@@ -208,7 +208,11 @@ def batch_recommendations_serving(
     )
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(lookup_buckets)).cast("int")
     path = os.path.join(out, "serving")
-    served = lists.withColumn("user_bucket", bucket).repartition(lookup_buckets, "user_bucket").sortWithinPartitions("user_id", "rank")
+    # Rebalance keeps a bucket's rows together yet lets adaptive execution split a large bucket
+    # over several writer tasks (files); ids sorted within each file keep row-group pruning.
+    served = lists.withColumn("user_bucket", bucket).hint("rebalance", "user_bucket").sortWithinPartitions(
+        "user_bucket", "user_id", "rank"
+    )
     write_table(served, path, partition_by=["user_bucket"])
     return spark.read.parquet(path).select("model", "dataset", "user_id", "rank", "movie_id", "score")
 
