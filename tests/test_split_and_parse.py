@@ -79,7 +79,7 @@ RATING = re.compile(r"^([0-9]+),([1-5]),([0-9]{4}-[0-9]{2}-[0-9]{2})$")
 
 
 def parse_lines(lines):
-    """Line-by-line reference parser over (line_id, line) in line order."""
+    """Plain line-by-line parser over (line_id, line) in line order."""
     import datetime as dt
 
     title, out, bad = None, [], 0
