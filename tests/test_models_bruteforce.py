@@ -63,6 +63,19 @@ def test_approx_neighbors_recall(spark):
         assert math.isclose(r["sim"], float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b))), abs_tol=1e-9)
 
 
+def test_approx_neighbors_hot_bucket_matches_exact(spark):
+    # 60 identical vectors share every bucket (a hot bucket), plus a few distinct ones and a zero vector.
+    rows = [(f"b{i:03d}", [1.0, 2.0, 0.0]) for i in range(60)]
+    rows += [("c001", [0.0, 1.0, 3.0]), ("c002", [3.0, 0.0, 1.0]), ("c003", [0.0, 0.0, 0.0])]
+    df = spark.createDataFrame(rows, "business_id string, features array<double>")
+    got = similarity.approx_feature_neighbors(df, "business_id", k=5, block_rows=7).collect()
+    exact = similarity.feature_cosine_topk(df, "business_id", k=5).collect()
+    hot = lambda rs: sorted((r["business_id"], r["rank"], r["nbr_id"]) for r in rs if r["business_id"].startswith("b"))
+    assert hot(got) == hot(exact)
+    for r in got:
+        assert 1 <= r["rank"] <= 5
+
+
 def test_item_knn_fixture(spark):
     # Hand-worked ratings: u1 {A:5, B:3}, u2 {A:4, B:2, C:5}, u3 {B:4, C:3}; items A=1, B=2, C=3.
     train = spark.createDataFrame(
