@@ -44,8 +44,14 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def explicit_upsert_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = 1,
+    compact_every: int = 16,
 ) -> None:
-    """Merge every arriving batch of raw ratings into per-pair count, sum and latest time."""
+    """Merge every arriving batch of raw ratings into per-pair count, sum and latest time.
+
+    After the run, when ``compact_every`` or more batch parts lie beyond the
+    newest snapshot, the state is folded into a new snapshot (see
+    ``compact_explicit_state``), so reads do not grow with the number of batches.
+    """
     stream = _source(spark, source, "movie_ratings", max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -58,17 +64,87 @@ def explicit_upsert_stream(
         part.write.mode("overwrite").parquet(_batch_path(os.path.join(target, "parts"), batch_id))
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint, max_files)
+    snap = _latest_snapshot(spark, target)
+    newer = [b for b in _batch_ids(spark, os.path.join(target, "parts")) if snap is None or b > snap]
+    if compact_every and len(newer) >= compact_every:
+        compact_explicit_state(spark, target)
 
 
-def read_explicit_state(spark: SparkSession, target: str) -> DataFrame:
-    """Current explicit table: the batch parts combined per pair."""
+_STATE_COLS = ["user_id", "movie_id", "ratings", "rating_sum", "last_ts"]
+
+
+def _list_names(spark: SparkSession, path: str, complete_only: bool = False) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = []
+    for st in fs.listStatus(p):
+        if st.isDirectory() and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
+            names.append(st.getPath().getName())
+    return names
+
+
+def _batch_ids(spark: SparkSession, parts: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in _list_names(spark, parts, complete_only=True) if n.startswith("batch="))
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
+    ids = [int(n.split("=", 1)[1]) for n in _list_names(spark, os.path.join(target, "snapshots"), complete_only=True)
+           if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def _explicit_totals(spark: SparkSession, target: str) -> DataFrame | None:
+    """Per pair count, rating sum and latest time: newest complete snapshot plus the parts after it."""
+    snap = _latest_snapshot(spark, target)
+    frames = []
+    if snap is not None:
+        frames.append(spark.read.parquet(os.path.join(target, "snapshots", f"upto={snap:012d}")).select(*_STATE_COLS))
     parts = os.path.join(target, "parts")
-    if not _has_data(spark, parts):
-        return spark.createDataFrame([], "user_id long, movie_id long, ratings long, rating double, last_ts long")
-    allp = spark.read.parquet(parts).select("user_id", "movie_id", "ratings", "rating_sum", "last_ts")
-    agg = allp.groupBy("user_id", "movie_id").agg(
+    if _has_data(spark, parts):
+        p = spark.read.parquet(parts)
+        if snap is not None:
+            # The batch folder is a partition column, so older parts are pruned without being read.
+            p = p.where(F.col("batch").cast("long") > F.lit(snap))
+        frames.append(p.select(*_STATE_COLS))
+    if not frames:
+        return None
+    allp = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    return allp.groupBy("user_id", "movie_id").agg(
+        F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"), F.max("last_ts").alias("last_ts")
+    )
+
+
+def compact_explicit_state(spark: SparkSession, target: str) -> int | None:
+    """Fold the state up to the newest batch part into one snapshot folder; returns its batch id.
+
+    Rewriting the same snapshot gives the same content, and a snapshot is only
+    read once its write has completed, so an interrupted compaction is harmless.
+    """
+    ids = _batch_ids(spark, os.path.join(target, "parts"))
+    if not ids:
+        return None
+    upto = ids[-1]
+    snap = _latest_snapshot(spark, target)
+    parts = spark.read.parquet(os.path.join(target, "parts"))
+    parts = parts.where(F.col("batch").cast("long") <= F.lit(upto))
+    if snap is not None:
+        base = spark.read.parquet(os.path.join(target, "snapshots", f"upto={snap:012d}")).select(*_STATE_COLS)
+        parts = parts.where(F.col("batch").cast("long") > F.lit(snap)).select(*_STATE_COLS).unionByName(base)
+    totals = parts.select(*_STATE_COLS).groupBy("user_id", "movie_id").agg(
         F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"), F.max("last_ts").alias("last_ts")
     )
+    totals.write.mode("overwrite").parquet(os.path.join(target, "snapshots", f"upto={upto:012d}"))
+    return upto
+
+
+def read_explicit_state(spark: SparkSession, target: str) -> DataFrame:
+    """Current explicit table: the newest snapshot and the batch parts after it, combined per pair."""
+    agg = _explicit_totals(spark, target)
+    if agg is None:
+        return spark.createDataFrame([], "user_id long, movie_id long, ratings long, rating double, last_ts long")
     return agg.select("user_id", "movie_id", F.col("ratings").cast("long"),
                       (F.col("rating_sum") / F.col("ratings")).alias("rating"), "last_ts")
 
