@@ -75,12 +75,16 @@ def ingest_reviews(spark: SparkSession, root: str, out_dir: str | None = None) -
         .when(F.col("ts").isNull(), F.lit("date not yyyy-MM-dd HH:mm:ss"))
         .when(F.col("_b").isNull(), F.lit("unknown business"))
     )
-    tagged = j.withColumn("reason", reason)
-    write_table(tagged.where(F.col("reason").isNotNull()).drop("_b", "ts"), os.path.join(out, "quarantine"))
-    clean = tagged.where(F.col("reason").isNull()).select(
-        "review_id", "user_id", "business_id", "stars", "ts", strip_ws("text").alias("text")
-    )
-    return write_and_reload(clean, os.path.join(out, "reviews"))
+    # Both outputs come from one pass over the reviews.
+    tagged = j.withColumn("reason", reason).persist()
+    try:
+        write_table(tagged.where(F.col("reason").isNotNull()).drop("_b", "ts"), os.path.join(out, "quarantine"))
+        clean = tagged.where(F.col("reason").isNull()).select(
+            "review_id", "user_id", "business_id", "stars", "ts", strip_ws("text").alias("text")
+        )
+        return write_and_reload(clean, os.path.join(out, "reviews"))
+    finally:
+        tagged.unpersist()
 
 
 # ---------------------------------------------------------------- text sources
