@@ -250,3 +250,41 @@ def test_content_tuning_matches_single_k(spark):
         n_users, n_items = metrics.universe_sizes(split, "user_id", "business_id")
         e = metrics.EvalInput(lists, val.select("user_id", "business_id", "rating"), n_users, n_items, 10, item="business_id")
         assert math.isclose(curve[k], metrics.ranking_summary(e).first()["f1"], rel_tol=1e-9)
+
+
+def _elbow_brute(c: pd.DataFrame) -> int:
+    c = c.sort_values("k").reset_index(drop=True)
+    slope = c["rmse"].diff()
+    change = slope.diff()
+    pct = 100 * slope / c["rmse"].shift()
+    roll = slope.rolling(5).mean()
+    cands = sorted(
+        int(s.min()) for s in (
+            c["k"][change.abs() < 0.1 * change.abs().mean()],
+            c["k"][pct < 0.5],
+            c["k"][roll.abs() < 0.1 * roll.abs().mean()],
+        ) if len(s)
+    )
+    if not cands:
+        return int(c["k"].iloc[0])
+    if len(cands) == 2:
+        return (cands[0] + cands[1]) // 2
+    return cands[len(cands) // 2]
+
+
+@pytest.mark.parametrize("shape", ["flat", "rising", "noisy", "falling_then_flat"])
+def test_elbow_matches_brute_force(spark, shape):
+    from recweave.operators import tuning
+
+    ks = list(range(5, 101, 5))
+    rng = np.random.default_rng(1)
+    # Made-up validation curves with odd shapes.
+    vals = {
+        "flat": [1.0] * len(ks),
+        "rising": list(np.linspace(1, 2, len(ks))),
+        "noisy": list(1 + rng.random(len(ks))),
+        "falling_then_flat": [1.0 + 1.0 / k for k in ks],
+    }[shape]
+    pdf = pd.DataFrame({"k": ks, "rmse": vals})
+    got = tuning.elbow_k(spark.createDataFrame(pdf), "k", "rmse").first()["elbow_k"]
+    assert got == _elbow_brute(pdf)
