@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recweave.llm.interleave import interleaved_shards
+from recweave.llm.neardup import near_duplicates
 from recweave.llm.packing import packed_documents
 from recweave.llm.pagetext import main_text
 from recweave.llm.quality import judged
@@ -49,3 +50,8 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it is over the limit."""
     counted = token_counts(table(spark, folder, "documents"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates(table(spark, folder, "documents"))
