@@ -10,6 +10,7 @@ from recweave.llm.neardup import near_duplicates
 from recweave.llm.packing import packed_documents
 from recweave.llm.pagetext import main_text
 from recweave.llm.quality import judged
+from recweave.llm.repeats import without_repeats
 from recweave.llm.tokencounts import token_counts
 
 SHARDS = 24
@@ -55,3 +56,16 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that stand earlier in the corpus are removed."""
+    cut = without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("rest") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
