@@ -11,6 +11,7 @@ from recweave.llm.packing import packed_documents
 from recweave.llm.pagetext import main_text
 from recweave.llm.quality import judged
 from recweave.llm.repeats import without_repeats
+from recweave.llm.scoring import scored
 from recweave.llm.tokencounts import token_counts
 
 SHARDS = 24
@@ -69,3 +70,9 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
     )
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; about a tenth, chosen by a checksum of the id, is held out of training."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
+    return scored(table(spark, folder, "documents"), F.crc32(name) % 10 == 0)
