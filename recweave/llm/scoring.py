@@ -67,6 +67,11 @@ def packed(keys: np.ndarray, counts: np.ndarray, shard: int, bits: int) -> list[
     return [(b, shard, short[i:j].tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:], strict=False)) if i < j]
 
 
+def kept_bits(bits: int) -> np.uint64:
+    """The bits of a key that survive packing: those that name its bucket, and its last bytes."""
+    return np.uint64((2**bits - 1 << 64 - bits) | (2 ** (8 * KEY_BYTES) - 1))
+
+
 def unpacked(keys: bytes, bucket: int, bits: int) -> np.ndarray:
     """The keys of a packed row, with the bucket's bits in their place."""
     short = np.frombuffer(keys, dtype=np.uint8).reshape(-1, KEY_BYTES)
@@ -105,7 +110,7 @@ def scored(documents: DataFrame, held_out) -> DataFrame:
         tokens, training = Tokens.of(docs["text"]), ~docs["held_out"].to_numpy()
         training, shard, out = training[tokens.document], docs["shard"][0].as_py(), []
         for kind in kinds:
-            keys, counts, _ = counted(getattr(tokens, kind), training)
+            keys, counts, _ = counted(getattr(tokens, kind) & kept_bits(bits), training)
             out += packed(keys, counts, shard, bits)
         return as_table(out, PACKED)
 
@@ -149,7 +154,7 @@ def scored(documents: DataFrame, held_out) -> DataFrame:
 
         def arcs(keys: np.ndarray) -> np.ndarray:
             """Corpus counts of the keys: the answers, or the shard's own counts where there was none."""
-            distinct, counts, place = counted(keys, training)
+            distinct, counts, place = counted(keys & kept_bits(bits), training)
             if len(known):
                 found = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
                 counts = np.where(known[found] == distinct, sums[found], counts)
