@@ -11,6 +11,7 @@ does a bucket answer. What is gathered grows with the corpus, while shards and b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ SHARD_BYTES = 12_000_000
 CHUNK_BYTES = 2_000_000
 END = np.uint64(0x5DEECE66D1234567)
 PAIR = np.uint64(0xD1342543DE82EF95)
-KEY_BYTES = 7
+KEY_BYTES = 6
 # Words that the single-word model counts for in every state, and the count added to each single word.
 PRIOR = 50.0
 ADDED = 0.1
@@ -136,8 +137,13 @@ def scored(documents: DataFrame, held_out) -> DataFrame:
             at += n
         return as_table(out, PACKED)
 
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in batches:
+            if docs.num_rows:
+                yield from ask(pa.Table.from_batches([docs]), ("words",)).to_batches()
+
     by_shard = rows.groupBy("shard")
-    words = by_shard.applyInArrow(lambda docs: ask(docs, ("words",)), PACKED_SQL)
+    words = rows.mapInArrow(ask_words, PACKED_SQL)
     sums = words.groupBy("bucket").applyInArrow(total, "tokens long, known long").agg(F.sum("tokens"), F.sum("known")).first()
     train_tokens, known_words = (int(x or 0) for x in sums)
     scale = np.log10(train_tokens + ADDED * (known_words + 1))
