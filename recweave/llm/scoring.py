@@ -5,8 +5,8 @@ seen after it; every other word takes the failure arc, at a price, to the root,
 from left to right over a text carries the state along and adds up the arcs' log-probabilities.
 
 No task ever holds the whole model. Documents are dealt into shards, and each shard asks for the counts of just the
-words and word pairs in it: it sends its own counts to buckets of the key space, and only where the corpus has more
-does a bucket answer. What is gathered grows with the corpus, while shards and buckets keep their size.
+words and word pairs in it: it sends its own counts to buckets of the key space, which add them up and answer with the
+sums in the same order. What is gathered grows with the corpus, while shards and buckets keep their size.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ CHUNK_BYTES = 2_000_000
 END = np.uint64(0x5DEECE66D1234567)
 PAIR = np.uint64(0xD1342543DE82EF95)
 KEY_BYTES = 6
+KINDS = ["words", "pairs"]
 # Words that the single-word model counts for in every state, and the count added to each single word.
 PRIOR = 50.0
 ADDED = 0.1
@@ -60,12 +62,21 @@ def counted(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, np.bincount(place[training], minlength=len(distinct)), place
 
 
-def packed(keys: np.ndarray, counts: np.ndarray, shard: int, bits: int) -> list[tuple[int, int, bytes, bytes]]:
+def planes(counts: np.ndarray) -> bytes:
+    """Counts as 64-bit numbers with all lowest bytes first, then all next ones: mostly zeros, which compress away."""
+    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(content: bytes) -> np.ndarray:
+    return np.frombuffer(content, dtype=np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def packed(keys: np.ndarray, counts: np.ndarray, shard: int, kind: int, bits: int) -> list[tuple]:
     """Sorted keys and their counts as one row for each bucket, that is, each value of the keys' first bits."""
     edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
     short = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-    counts = counts.astype("<u4")
-    return [(b, shard, short[i:j].tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:], strict=False)) if i < j]
+    spans = enumerate(zip(edges, edges[1:], strict=False))
+    return [(b, shard, kind, short[i:j].tobytes(), planes(counts[i:j])) for b, (i, j) in spans if i < j]
 
 
 def kept_bits(bits: int) -> np.uint64:
@@ -82,8 +93,11 @@ def unpacked(keys: bytes, bucket: int, bits: int) -> np.ndarray:
     return (wide.view("<u8").ravel() & known) | np.uint64(bucket << (64 - bits))
 
 
-PACKED = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-PACKED_SQL = "bucket int, shard int, keys binary, counts binary"
+PLACE = [("bucket", pa.int32()), ("shard", pa.int32()), ("kind", pa.int32())]
+ANSWER = pa.schema([*PLACE, ("counts", pa.binary())])
+PACKED = pa.schema([*PLACE, ("keys", pa.binary()), ("counts", pa.binary())])
+ANSWER_SQL = "bucket int, shard int, kind int, counts binary"
+PACKED_SQL = "bucket int, shard int, kind int, keys binary, counts binary"
 
 
 def as_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -107,40 +121,37 @@ def scored(documents: DataFrame, held_out) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).cast("int"))
 
-    def ask(docs: pa.Table, kinds: tuple[str, ...]) -> pa.Table:
+    def ask(docs: pa.Table, kinds: list[str]) -> pa.Table:
         tokens, training = Tokens.of(docs["text"]), ~docs["held_out"].to_numpy()
         training, shard, out = training[tokens.document], docs["shard"][0].as_py(), []
-        for kind in kinds:
-            keys, counts, _ = counted(getattr(tokens, kind) & kept_bits(bits), training)
-            out += packed(keys, counts, shard, bits)
+        for kind, name in enumerate(kinds):
+            keys, counts, _ = counted(getattr(tokens, name) & kept_bits(bits), training)
+            out += packed(keys, counts, shard, kind, bits)
         return as_table(out, PACKED)
 
-    def together(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def together(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Corpus counts of a bucket's keys, and the place of every asked key among them; kinds share the key space."""
         bucket = asked["bucket"][0].as_py()
-        keys = [unpacked(k.as_py(), bucket, bits) for k in asked["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_py(), dtype="<u4") for c in asked["counts"]])
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return distinct, np.bincount(place, weights=counts), place, counts
+        keys = np.concatenate([unpacked(k.as_py(), bucket, bits) for k in asked["keys"]])
+        counts = np.concatenate([from_planes(c.as_py()) for c in asked["counts"]])
+        _, place = np.unique(keys, return_inverse=True)
+        return np.bincount(place, weights=counts).astype(np.int64), place
 
     def total(asked: pa.Table) -> pa.Table:
-        _, sums, _, _ = together(asked)
+        sums, _ = together(asked)
         return pa.table({"tokens": pa.array([int(sums.sum())]), "known": pa.array([int((sums > 0).sum())])})
 
     def answer(asked: pa.Table) -> pa.Table:
-        distinct, sums, place, counts = together(asked)
-        more, out, at = sums[place] > counts, [], 0
-        for shard, keys in zip(asked["shard"], asked["keys"], strict=True):
-            n = len(keys.as_py()) // KEY_BYTES
-            mine = place[at : at + n][more[at : at + n]]
-            if len(mine):
-                out.append((asked["bucket"][0].as_py(), shard.as_py(), distinct[mine].tobytes(), sums[mine].astype("<u4").tobytes()))
-            at += n
-        return as_table(out, PACKED)
+        """The corpus counts of each shard's keys, in the order in which it asked."""
+        sums, place = together(asked)
+        ends = np.cumsum([len(k.as_py()) // KEY_BYTES for k in asked["keys"]])
+        counts = [planes(sums[part]) for part in np.split(place, ends[:-1])]
+        return asked.select([name for name, _ in PLACE]).append_column("counts", pa.array(counts, pa.binary()))
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in batches:
             if docs.num_rows:
-                yield from ask(pa.Table.from_batches([docs]), ("words",)).to_batches()
+                yield from ask(pa.Table.from_batches([docs]), KINDS[:1]).to_batches()
 
     by_shard = rows.groupBy("shard")
     words = rows.mapInArrow(ask_words, PACKED_SQL)
@@ -153,25 +164,20 @@ def scored(documents: DataFrame, held_out) -> DataFrame:
             return as_table([], SCORES)
         tokens, training = Tokens.of(docs["text"]), ~docs["held_out"].to_numpy()
         training = training[tokens.document]
-        known = np.concatenate([np.frombuffer(k.as_py(), dtype="<u8") for k in answers["keys"]] or [np.zeros(0, "<u8")])
-        sums = np.concatenate([np.frombuffer(c.as_py(), dtype="<u4") for c in answers["counts"]] or [np.zeros(0, "<u4")])
-        order = np.argsort(known)
-        known, sums = known[order], sums[order]
-
-        def arcs(keys: np.ndarray) -> np.ndarray:
-            """Corpus counts of the keys: the answers, or the shard's own counts where there was none."""
-            distinct, counts, place = counted(keys & kept_bits(bits), training)
-            if len(known):
-                found = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-                counts = np.where(known[found] == distinct, sums[found], counts)
-            return counts[place].astype(np.float64)
-
-        count = arcs(tokens.words)
+        answers = answers.sort_by("bucket")
+
+        def arcs(kind: int) -> np.ndarray:
+            """Corpus counts of the tokens or pairs, from the answers of the buckets in key order."""
+            _, _, place = counted(getattr(tokens, KINDS[kind]) & kept_bits(bits), training)
+            mine = answers.filter(pc.equal(answers["kind"], kind))
+            return np.concatenate([from_planes(c.as_py()) for c in mine["counts"]])[place].astype(np.float64)
+
+        count = arcs(0)
         single = np.log10(count + ADDED) - scale
         end = tokens.words == END
         # The state before a token is the token before it; ends are all one state.
         state = np.concatenate([[count[end][0]], count[:-1]])
-        follows = arcs(tokens.pairs)
+        follows = arcs(1)
         failure = np.log10(PRIOR) - np.log10(state + PRIOR) + single
         weight = np.where(follows > 0, np.log10((follows + PRIOR * 10.0**single) / (state + PRIOR)), failure)
 
@@ -183,8 +189,8 @@ def scored(documents: DataFrame, held_out) -> DataFrame:
         columns = [docs["doc_id"], docs["held_out"], n, n_known, train, add(single), add(weight)]
         return pa.table(columns, schema=SCORES)
 
-    asked = by_shard.applyInArrow(lambda docs: ask(docs, ("words", "pairs")), PACKED_SQL)
-    answers = asked.groupBy("bucket").applyInArrow(answer, PACKED_SQL)
+    asked = by_shard.applyInArrow(lambda docs: ask(docs, KINDS), PACKED_SQL)
+    answers = asked.groupBy("bucket").applyInArrow(answer, ANSWER_SQL)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(walk, schema)
 
