@@ -12,6 +12,7 @@ from recweave.llm.pagetext import main_text
 from recweave.llm.quality import judged
 from recweave.llm.repeats import without_repeats
 from recweave.llm.scoring import scored
+from recweave.llm.templates import contaminated
 from recweave.llm.tokencounts import token_counts
 
 SHARDS = 24
@@ -76,3 +77,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; about a tenth, chosen by a checksum of the id, is held out of training."""
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
     return scored(table(spark, folder, "documents"), F.crc32(name) % 10 == 0)
+
+
+def find_benchmark_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
