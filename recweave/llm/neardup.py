@@ -26,8 +26,8 @@ COORDINATES = 256
 LISTS, PER_LIST = 40, 3
 # Of 256 one-bit coordinates, sets at 75 % agree in 224 on average with a deviation of 5.3.
 LEAST_MATCHES = 184
-# Sets that each member of a list is compared with in a round.
-HUBS = 32
+# Sets that the members of a longer list are compared with in a round; up to so many are all compared.
+HUBS = 8
 CHUNK_BYTES = 2_000_000
 
 
@@ -112,6 +112,32 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def met_in_lists(member: DataFrame, seed: int) -> DataFrame:
+    """Pairs (a, b) to compare among list members (key, id, size, and ``of``, the component so far).
+
+    In the first round each member of a longer list meets one hub, mostly the same in all lists that it shares with
+    others like it. In later rounds one member of each component in the list meets up to 8 hubs of other components.
+    """
+    small, order = F.col("size") <= HUBS, F.xxhash64("id", F.lit(seed))
+    first = F.struct(order, "id", "of")
+    place = F.when(small, F.col("id")).otherwise(F.pmod(order, F.lit(HUBS)) if seed else F.lit(0))
+    hubs = member.groupBy("key", place.alias("place")).agg(F.min(first).alias("hub"))
+    if seed:
+        speaker = F.when(small, F.col("id")).otherwise(F.col("of"))
+        member = member.groupBy("key", "size", speaker.alias("place")).agg(F.min(first).alias("one")).select("key", "size", "one.id", "one.of")
+    met = member.join(hubs.select("key", F.col("hub.id").alias("b"), F.col("hub.of").alias("of_b")), "key")
+    return met.where((F.col("of") != F.col("of_b")) & (~small | (F.col("id") > F.col("b")))).select(F.col("id").alias("a"), "b").distinct()
+
+
+def similar_signatures(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs whose sizes allow enough similarity and whose signatures match often enough, with ``differ``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(marks.select(*[F.col(c).alias(f"{end}_{c}" if c != "id" else end) for c in marks.columns]), end)
+    differ = sum(F.bit_count(F.col(f"a_m{i}").bitwiseXOR(F.col(f"b_m{i}"))) for i in range(4))
+    near = F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * LEAST_PERCENT
+    return pairs.where(near & (differ <= COORDINATES - LEAST_MATCHES)).select("a", "b", differ.alias("differ"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row for each row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id and kept.
 
@@ -120,9 +146,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     cost nothing further. Null and empty texts have no shingles and no links. Rows with a null id stay alone with a
     null component; rows that share an id share its component. An empty table gives an empty result.
 
-    Members of a list are compared with up to 32 hubs of it, not with each other. Lists whose members all belong to
-    one component are done; the others are dealt new hubs, until a round finds no new link. Lists of up to 32 sets
-    are thereby compared in full.
+    In lists of up to 8 sets, all are compared. In longer ones the members are compared with hubs, and only the closest
+    pairs are confirmed at first, as most others then lie in one component already. Lists whose members all belong to
+    one component are done; in the others new members and hubs meet, until a round finds no new link.
     """
     signed = cut_lineage(signatures(documents))
     classes = signed.where("n_shingles > 0").groupBy("s0", "s1").agg(F.min("doc_id").alias("id"))
@@ -132,24 +158,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     posted = sets.select("id", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     lists = cut_lineage(posted.join(shared, "key"))
-    links, member, seed = None, lists.withColumn("of", F.col("id")), 0
+    member, links, grouped, seed = lists.withColumn("of", F.col("id")), None, None, 0
     while True:
-        hub = F.when(F.col("size") <= HUBS, F.col("id")).otherwise(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(HUBS)))
-        if not seed:  # copies of one text differ little, so one hub links most of a large group at once
-            hub = F.lit(0)
-        hubs = member.groupBy("key", hub.alias("place")).agg(F.min(F.struct(F.xxhash64("id", F.lit(seed)), "id", "of")).alias("hub"))
-        met = member.join(hubs.select("key", "hub.id", "hub.of").toDF("key", "b", "of_b"), "key").where("of <> of_b")
-        pairs = met.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        for end in ("a", "b"):
-            pairs = pairs.join(marks.select(*[F.col(c).alias(f"{end}_{c}" if c != "id" else end) for c in marks.columns]), end)
-        differ = sum(F.bit_count(F.col(f"a_m{i}").bitwiseXOR(F.col(f"b_m{i}"))) for i in range(4))
-        near = F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * LEAST_PERCENT
-        pairs = pairs.where((differ <= COORDINATES - LEAST_MATCHES) & near).select("a", "b")
-        found = cut_lineage(confirmed(cut_lineage(pairs), documents))
-        if links is not None and not found.take(1):
+        candidates, linked = cut_lineage(similar_signatures(met_in_lists(member, seed), marks)), False
+        for closest_only in (True, False):
+            pairs = candidates.select("a", "b")
+            if closest_only:
+                pairs = candidates.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("closest")).select("a", "closest.b")
+            found = cut_lineage(confirmed(cut_lineage(pairs), documents))
+            if links is None or found.take(1):
+                links, linked = found if links is None else links.union(found), True
+                grouped = cut_lineage(components(links))
+            one, other = (grouped.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")) for end in ("a", "b"))
+            apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+            candidates = candidates.join(pairs, ["a", "b"], "left_anti").join(one, "a", "left").join(other, "b", "left").where(apart)
+            candidates = candidates.select("a", "b", "differ")
+        if seed and not linked:
             break
-        links = found if links is None else links.union(found)
-        grouped = cut_lineage(components(links))
         member = lists.join(grouped, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("of"))
         several = member.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high")
         member = cut_lineage(member.join(several.select("key"), "key"))
