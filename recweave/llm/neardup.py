@@ -28,6 +28,8 @@ LISTS, PER_LIST = 40, 3
 LEAST_MATCHES = 184
 # Sets that the members of a longer list are compared with in a round; up to so many are all compared.
 HUBS = 8
+# Up to so many ids (16 MB) are broadcast to pick the texts of candidate pairs before these are shuffled.
+BROADCAST_IDS = 1_000_000
 CHUNK_BYTES = 2_000_000
 
 
@@ -106,7 +108,9 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 keep.append(both > 0 and 100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
             yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("_id"), "text")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    texts = documents.select(F.col("doc_id").cast("long").alias("_id"), "text").join(ids, "_id", "left_semi")
     both = pairs.join(texts.withColumnsRenamed({"_id": "a", "text": "text_a"}), "a")
     both = both.join(texts.withColumnsRenamed({"_id": "b", "text": "text_b"}), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
