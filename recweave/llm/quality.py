@@ -117,8 +117,8 @@ def _fertility(shared) -> Fertility:
 
 def script_of(text: str) -> str | None:
     """The script of the first letter, as the first word of its Unicode name."""
-    letter = next(filter(str.isalpha, text), "")
-    return unicodedata.name(letter, "").partition(" ")[0].lower() or None
+    letter = next(filter(str.isalpha, text), None)
+    return unicodedata.name(letter, "").partition(" ")[0].lower() or None if letter else None
 
 
 def measured(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
