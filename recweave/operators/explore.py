@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recweave.functions.columns import epoch_month, month_label, valid_rating
@@ -49,22 +49,15 @@ def genre_totals_by_gender(ratings: DataFrame, viewers: DataFrame, movies: DataF
     )
 
 
-def _grid(spark: SparkSession, a_name: str, a_vals: list, a_type: str, b_name: str, b_vals: list) -> DataFrame:
-    rows = [(a, b) for a in a_vals for b in b_vals]
-    return spark.createDataFrame(rows, f"{a_name} {a_type}, {b_name} string")
-
-
 def rating_gender_crosstab(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
-    """Counts per (rating 1..5, gender), zero-filled over the values present."""
+    """Counts per (rating 1..5, gender), zero-filled: every rating value of the valid log with every gender that rated."""
     v = clean_viewers(viewers).where(F.col("gender").isNotNull()).select("user_id", "gender")
-    joined = valid_ratings(ratings).select("user_id", "rating").join(v, "user_id")
-    counts = joined.groupBy("rating", "gender").agg(F.count(F.lit(1)).alias("ratings")).cache()
-    present = counts.select("rating", "gender").collect()
-    rvals = sorted({r["rating"] for r in present})
-    gvals = sorted({r["gender"] for r in present})
-    grid = _grid(ratings.sparkSession, "rating", rvals, "int", "gender", gvals)
+    valid = valid_ratings(ratings).select("user_id", "rating")
+    counts = valid.join(v, "user_id").groupBy("rating", "gender").agg(F.count(F.lit(1)).alias("ratings"))
+    # At most five rating values meet the few genders.
+    grid = valid.select("rating").distinct().crossJoin(counts.select("gender").distinct())
     return grid.join(counts, ["rating", "gender"], "left").select(
-        "rating", "gender", F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings")
+        F.col("rating").cast("int").alias("rating"), "gender", F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings")
     )
 
 

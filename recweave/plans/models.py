@@ -14,6 +14,8 @@ from recweave.operators import content, features, itemknn, metrics, recommend, s
 from recweave.operators.ratings import part
 from recweave.plans.preparation import CHRONOLOGICAL_SPLIT_SQL as _SPLIT
 from recweave.plans.preparation import movie_split, review_split_of
+from recweave.session import new_run_dir
+from recweave.sources.store import write_table
 from recweave.sources.tables import read_table
 
 K = 10
@@ -178,9 +180,11 @@ def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pca_business_features(spark: SparkSession, root: str) -> DataFrame:
-    from recweave.operators.pca import pca_projection
+    """Both components of every business; their explained variance is written as a report to the work folder."""
+    from recweave.operators.pca import explained_variance_report, pca_projection
 
-    proj, _ = pca_projection(business_feature_vectors(spark, root), "business_id", 2)
+    proj, explained = pca_projection(business_feature_vectors(spark, root), "business_id", 2)
+    write_table(explained_variance_report(explained, spark), new_run_dir(spark, "pca-explained-variance"))
     return proj
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from recweave.operators import explore
 from recweave.operators import sample as smp
@@ -25,7 +26,10 @@ def user_sample(spark: SparkSession, root: str, frac: float = 0.1, seed: int = S
 
 
 def sample_by_rating_fast(spark: SparkSession, root: str, frac: float = 0.1, seed: int = SEED) -> DataFrame:
-    return smp.bernoulli_sample(valid_log(spark, root), frac, seed)
+    log = valid_log(spark, root)
+    copies = Window.partitionBy(*log.columns).orderBy(F.lit(0))
+    numbered = log.withColumn("_copy", F.row_number().over(copies))
+    return smp.bernoulli_sample(numbered, frac, seed).drop("_copy")
 
 
 def compare_distributions(spark: SparkSession, root: str) -> DataFrame:

@@ -165,8 +165,8 @@ def monthly_counts_stream(
     stream = _source(spark, source, "movie_ratings", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lag = F.unix_seconds(F.col("received_at")) - F.col("rated_at")
-        tagged = batch.withColumn("_late", lag > F.lit(late_seconds)).persist()
+        lag = F.unix_micros(F.col("received_at")) - F.col("rated_at") * 1_000_000
+        tagged = batch.withColumn("_late", lag > F.lit(late_seconds * 1_000_000)).persist()
         try:
             tagged.where("_late").drop("_late").write.mode("overwrite").parquet(
                 _batch_path(os.path.join(target, "late"), batch_id)
