@@ -25,7 +25,7 @@ LEAST_PERCENT = 75
 COORDINATES = 256
 LISTS, PER_LIST = 40, 3
 # Of 256 one-bit coordinates, sets at 75 % agree in 224 on average with a deviation of 5.3.
-LEAST_MATCHES = 184
+LEAST_MATCHES = 196
 # Sets that the members of a longer list are compared with in a round; up to so many are all compared.
 HUBS = 8
 # Up to so many ids (16 MB) are broadcast to pick the texts of candidate pairs before these are shuffled.
@@ -162,14 +162,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     posted = sets.select("id", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     lists = cut_lineage(posted.join(shared, "key"))
-    member, links, grouped, seed = lists.withColumn("of", F.col("id")), None, None, 0
+    member, links, grouped, compared, seed = lists.withColumn("of", F.col("id")), None, None, None, 0
     while True:
-        candidates, linked = cut_lineage(similar_signatures(met_in_lists(member, seed), marks)), False
+        met = met_in_lists(member, seed)
+        if compared is not None:
+            met = met.join(compared, ["a", "b"], "left_anti")
+        candidates, linked = cut_lineage(similar_signatures(met, marks)), False
         for closest_only in (True, False):
             pairs = candidates.select("a", "b")
             if closest_only:
                 pairs = candidates.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("closest")).select("a", "closest.b")
-            found = cut_lineage(confirmed(cut_lineage(pairs), documents))
+            pairs = cut_lineage(pairs)
+            compared = pairs if compared is None else compared.union(pairs)
+            found = cut_lineage(confirmed(pairs, documents))
             if links is None or found.take(1):
                 links, linked = found if links is None else links.union(found), True
                 grouped = cut_lineage(components(links))
