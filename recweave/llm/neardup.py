@@ -1,15 +1,16 @@
 """Near-duplicate documents: a MinHash signature join over inverted lists, confirmed on whole shingle sets.
 
-Every distinct shingle set has a signature of 256 coordinates. A prefix of them is posted: under each group of
-three coordinates and their values stands a list of the sets that have them. Two sets at the least similarity
-miss each other in all 40 groups with a probability of about 3e-10. The coordinates after the prefix are never
-posted ("skipped"); they only count for pairs that met in a list, which go on when enough coordinates match.
+Every distinct shingle set has a signature of 256 coordinates, one byte each. A prefix of them is posted: under each
+group of four coordinates and their values stands a list of the sets that have them. Two sets at the least similarity
+miss each other in all 40 groups with a probability of about 3e-7. The coordinates after the prefix are never posted
+("skipped"); they only count for pairs that met in a list, which go on when enough coordinates match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,15 @@ from recweave.session import cut_lineage
 SHINGLE = 5
 LEAST_PERCENT = 75
 COORDINATES = 256
-LISTS, PER_LIST = 40, 3
-# Of 256 one-bit coordinates, sets at 75 % agree in 224 on average with a deviation of 5.3.
-LEAST_MATCHES = 196
-# Sets that the members of a longer list are compared with in a round; up to so many are all compared.
-HUBS = 8
+LISTS, PER_LIST = 40, 4
+# Of 256 coordinates, sets at 75 % agree in 192 on average with a deviation of 6.9.
+LEAST_MATCHES = 160
+# Members of a list that one task compares with each other; longer lists are cut into blocks, compared two by two.
+BLOCK = 1024
+ROWS_PER_TASK = 4 * BLOCK
+# Bounds on the shingle sets and on the pairs that meet in one task to be confirmed.
+SET_BYTES_PER_TASK = 32_000_000
+PAIRS_PER_TASK = 1_000_000
 # Up to so many ids (16 MB) are broadcast to pick the texts of candidate pairs before these are shuffled.
 BROADCAST_IDS = 1_000_000
 CHUNK_BYTES = 2_000_000
@@ -75,71 +80,118 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit name of the shingle set, one bit of each coordinate, and the list keys."""
+    """doc_id, n_shingles, a 128-bit name of the shingle set, its signature (``marks``) and the keys of its lists."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = mix(np.arange(LISTS, dtype=np.uint64) + np.uint64(1))
         for docs in batches:
             sets = [s for _, data, offsets in chunks(docs.column("text"), CHUNK_BYTES) for s in shingle_sets(data, offsets)]
             size = np.array([len(s) for s in sets], dtype=np.int64)
             least = np.array([signature(s) for s in sets], dtype=np.uint32).reshape(-1, COORDINATES)
-            keys = np.tile(group, (len(sets), 1))
-            for k in range(PER_LIST):
-                keys = mix(keys + least[:, k : LISTS * PER_LIST : PER_LIST])
-            bits = np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31), axis=1).view(np.int64)
+            marks = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+            keys = marks.view(np.uint32)[:, :LISTS] + (np.arange(LISTS) << 32)
             names = np.array([(s.sum(), mix(s).sum()) for s in sets], dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * LISTS, keys.view(np.int64).ravel())
-            columns = [docs.column("doc_id"), pa.array(size), *map(pa.array, [*names.T.copy(), *bits.T.copy()]), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "s0", "s1", "m0", "m1", "m2", "m3", "keys"])
+            lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * LISTS, keys.astype(np.int64).ravel())
+            columns = [docs.column("doc_id"), pa.array(size), *map(pa.array, names.T.copy())]
+            columns += [pa.array([m.tobytes() for m in marks], pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "s0", "s1", "marks", "keys"])
 
-    schema = "doc_id long, n_shingles long, s0 long, s1 long, m0 long, m1 long, m2 long, m3 long, keys array<long>"
+    schema = "doc_id long, n_shingles long, s0 long, s1 long, marks binary, keys array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of document ids whose whole shingle sets are similar enough."""
+def packed_sets(documents: DataFrame) -> DataFrame:
+    """id and the whole shingle set of every document, as sorted 64-bit hashes in one binary."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in batches:
+            at = 0
+            for _, data, offsets in chunks(docs.column("text"), CHUNK_BYTES):
+                sets = pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())
+                yield pa.RecordBatch.from_arrays([docs.column("id").slice(at, len(sets)), sets], names=["id", "shingles"])
+                at += len(sets)
+
+    return documents.select("id", "text").mapInArrow(pack, "id long, shingles binary")
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            one, other = ([s for _, d, o in chunks(rows.column(c), CHUNK_BYTES) for s in shingle_sets(d, o)] for c in ("text_a", "text_b"))
-            keep = []
-            for x, y in zip(one, other, strict=True):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
-            yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = documents.select(F.col("doc_id").cast("long").alias("_id"), "text").join(ids, "_id", "left_semi")
-    both = pairs.join(texts.withColumnsRenamed({"_id": "a", "text": "text_a"}), "a")
-    both = both.join(texts.withColumnsRenamed({"_id": "b", "text": "text_b"}), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted shingle sets share at least 75 % of their joint shingles."""
+    both = np.sort(np.concatenate([one, other]))
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared > 0 and 100 * shared >= LEAST_PERCENT * (len(both) - shared)
 
 
-def met_in_lists(member: DataFrame, seed: int) -> DataFrame:
-    """Pairs (a, b) to compare among list members (key, id, size, and ``of``, the component so far).
+def links_of_cell(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The confirmed pairs of a cell that join what earlier ones left apart, those with most matches first."""
+    texts: dict[int, set[bytes]] = {}
+    for i, shingles in zip(sets["id"].to_pylist(), sets["shingles"].to_pylist(), strict=True):
+        texts.setdefault(i, set()).add(shingles)
+    arrays = {i: [np.frombuffer(t, dtype=np.uint64) for t in found] for i, found in texts.items()}
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = parent.get(up, up)
+            x = up
+        return x
+
+    out = []
+    pairs = pairs.sort_by([("matches", "descending"), ("a", "ascending"), ("b", "ascending")])
+    for a, b, of_a, of_b in zip(*(pairs[c].to_pylist() for c in ("a", "b", "of_a", "of_b")), strict=True):
+        one, other = root(of_a), root(of_b)
+        if one != other and any(similar(x, y) for x in arrays[a] for y in arrays[b]):
+            parent[one] = other
+            out.append((a, b))
+    return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
-    In the first round each member of a longer list meets one hub, mostly the same in all lists that it shares with
-    others like it. In later rounds one member of each component in the list meets up to 8 hubs of other components.
+
+def confirmed(pairs: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) that join all that the similar ones among ``pairs`` join.
+
+    ``pairs`` has a, b, the components of_a and of_b known so far, and matches. Ids are dealt into blocks, and each
+    pair of blocks is a cell that gets every set it needs once, so a document with very many pairs is sent to few cells.
     """
-    small, order = F.col("size") <= HUBS, F.xxhash64("id", F.lit(seed))
-    first = F.struct(order, "id", "of")
-    place = F.when(small, F.col("id")).otherwise(F.pmod(order, F.lit(HUBS)) if seed else F.lit(0))
-    hubs = member.groupBy("key", place.alias("place")).agg(F.min(first).alias("hub"))
-    if seed:
-        speaker = F.when(small, F.col("id")).otherwise(F.col("of"))
-        member = member.groupBy("key", "size", speaker.alias("place")).agg(F.min(first).alias("one")).select("key", "size", "one.id", "one.of")
-    met = member.join(hubs.select("key", F.col("hub.id").alias("b"), F.col("hub.of").alias("of_b")), "key")
-    return met.where((F.col("of") != F.col("of_b")) & (~small | (F.col("id") > F.col("b")))).select(F.col("id").alias("a"), "b").distinct()
-
-
-def similar_signatures(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The pairs whose sizes allow enough similarity and whose signatures match often enough, with ``differ``."""
-    for end in ("a", "b"):
-        pairs = pairs.join(marks.select(*[F.col(c).alias(f"{end}_{c}" if c != "id" else end) for c in marks.columns]), end)
-    differ = sum(F.bit_count(F.col(f"a_m{i}").bitwiseXOR(F.col(f"b_m{i}"))) for i in range(4))
-    near = F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * LEAST_PERCENT
-    return pairs.where(near & (differ <= COORDINATES - LEAST_MATCHES)).select("a", "b", differ.alias("differ"))
+    pairs = cut_lineage(pairs)
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    total = ids.join(sizes, "id").agg(F.count(F.lit(1)).alias("ids"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("shingles")).first()
+    blocks = max(8, 16 * total["shingles"] // SET_BYTES_PER_TASK, isqrt(2 * pairs.count() // PAIRS_PER_TASK))
+    one, other = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("a", "b"))
+    placed = pairs.withColumn("cell", F.least(one, other) * blocks + F.greatest(one, other))
+    wanted = F.broadcast(ids) if total["ids"] <= BROADCAST_IDS else ids
+    sets = packed_sets(documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi"))
+    sets = placed.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id").select(F.col("cell").alias("at"), "id", "shingles")
+    return cut_lineage(placed.groupBy("cell").cogroup(sets.groupBy("at")).applyInArrow(links_of_cell, "a long, b long"))
+
+
+def pairs_of_lists(rows: pa.Table) -> pa.Table:
+    """Pairs of list members from different components that match often enough, each in the first list they share."""
+    rows = rows.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
+    key, low, high, own, ids, of, size = (rows[c].to_numpy() for c in ("key", "low", "high", "own", "id", "of", "n_shingles"))
+    marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+    posted = marks.view(np.uint32)[:, :LISTS]
+    x, step, out = np.arange(len(ids)), 0, [np.empty((0, 5), dtype=np.int64)]
+    while len(x):
+        step += 1
+        x = x[x < len(ids) - step]
+        y = x + step
+        x = x[(key[x] == key[y]) & (low[x] == low[y]) & (high[x] == high[y])]
+        y = x + step
+        near = np.minimum(size[x], size[y]) * 100 >= np.maximum(size[x], size[y]) * LEAST_PERCENT
+        a = x[near & (of[x] != of[y]) & ((own[x] != own[y]) | (low[x] == high[x]))]
+        a = a[np.argmax(posted[a] == posted[a + step], axis=1) == key[a] >> 32]
+        matches = np.count_nonzero(marks[a] == marks[a + step], axis=1)
+        a, matches = a[matches >= LEAST_MATCHES], matches[matches >= LEAST_MATCHES]
+        out.append(np.stack([ids[a], ids[a + step], of[a], of[a + step], matches], axis=1))
+    return pa.table(dict(zip(("a", "b", "of_a", "of_b", "matches"), np.concatenate(out).T.copy(), strict=True)))
+
+
+def candidates(member: DataFrame) -> DataFrame:
+    """Pairs to confirm among list members (key, size, id, of, n_shingles, marks), compared in blocks."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    member = member.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    member = cut_lineage(member.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "size"))
+    tasks = 1 + member.count() // ROWS_PER_TASK
+    task = F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks)).alias("task")
+    return member.groupBy(task).applyInArrow(pairs_of_lists, "a long, b long, of_a long, of_b long, matches long")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -150,45 +202,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     cost nothing further. Null and empty texts have no shingles and no links. Rows with a null id stay alone with a
     null component; rows that share an id share its component. An empty table gives an empty result.
 
-    In lists of up to 8 sets, all are compared. In longer ones the members are compared with hubs, and only the closest
-    pairs are confirmed at first, as most others then lie in one component already. Lists whose members all belong to
-    one component are done; in the others new members and hubs meet, until a round finds no new link.
+    First every set is compared with one hub, a member that it shares most lists with; that joins most of a large group
+    without pairing its members. Lists whose members all belong to one component are then done. In the others, all
+    members of different components are compared by signature, in blocks, and the close ones on their whole sets.
     """
     signed = cut_lineage(signatures(documents))
     classes = signed.where("n_shingles > 0").groupBy("s0", "s1").agg(F.min("doc_id").alias("id"))
-    filled = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = filled.join(classes, ["s0", "s1"]).where("doc_id = id").drop("doc_id")
-    marks = sets.select("id", "n_shingles", "m0", "m1", "m2", "m3")
+    sets = signed.where("n_shingles > 0").join(classes, ["s0", "s1"]).where("doc_id = id").dropDuplicates(["s0", "s1"])
     posted = sets.select("id", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     lists = cut_lineage(posted.join(shared, "key"))
-    member, links, grouped, compared, seed = lists.withColumn("of", F.col("id")), None, None, None, 0
-    while True:
-        met = met_in_lists(member, seed)
-        if compared is not None:
-            met = met.join(compared, ["a", "b"], "left_anti")
-        candidates, linked = cut_lineage(similar_signatures(met, marks)), False
-        for closest_only in (True, False):
-            pairs = candidates.select("a", "b")
-            if closest_only:
-                pairs = candidates.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("closest")).select("a", "closest.b")
-            pairs = cut_lineage(pairs)
-            compared = pairs if compared is None else compared.union(pairs)
-            found = cut_lineage(confirmed(pairs, documents))
-            if links is None or found.take(1):
-                links, linked = found if links is None else links.union(found), True
-                grouped = cut_lineage(components(links))
-            one, other = (grouped.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")) for end in ("a", "b"))
-            apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-            candidates = candidates.join(pairs, ["a", "b"], "left_anti").join(one, "a", "left").join(other, "b", "left").where(apart)
-            candidates = candidates.select("a", "b", "differ")
-        if seed and not linked:
-            break
-        member = lists.join(grouped, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("of"))
-        several = member.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high")
-        member = cut_lineage(member.join(several.select("key"), "key"))
-        seed += 1
+    sizes = sets.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
+
+    hubs = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id")).alias("hub")).select("key", F.col("hub.id").alias("b"))
+    met = lists.join(hubs, "key").where("id <> b").groupBy("id", "b").agg(F.count(F.lit(1)).alias("matches"))
+    hub = met.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("matches", "b")).alias("hub"))
+    links = confirmed(hub.select("a", "hub.b", F.col("a").alias("of_a"), F.col("hub.b").alias("of_b"), "hub.matches"), sizes, documents)
+
+    member = lists.join(components(links), "id", "left").select("key", "size", "id", F.coalesce("component", "id").alias("of"))
+    several = member.groupBy("key").agg(F.min("of").alias("least"), F.max("of").alias("most")).where("least < most")
+    member = member.join(several.select("key"), "key", "left_semi").join(sets.select("id", "n_shingles", "marks"), "id")
+    grouped = components(links.union(confirmed(candidates(member), sizes, documents)))
+
     named = classes.join(grouped, "id", "left").select("s0", "s1", F.coalesce("component", "id").alias("component_id"))
-    named = signed.join(named.withColumnsRenamed({"s0": "_s0", "s1": "_s1"}), (F.col("s0") == F.col("_s0")) & (F.col("s1") == F.col("_s1")) & (F.col("n_shingles") > 0), "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
-    return named.select("doc_id", "n_shingles", component).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    named = signed.drop("marks", "keys").join(named, ["s0", "s1"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+    return named.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
