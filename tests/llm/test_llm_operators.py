@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from recweave.llm.interleave import interleaved_shards
+from recweave.llm import neardup
 from recweave.llm.neardup import near_duplicates
 from recweave.llm.packing import pack, packed_documents, plan
 from recweave.llm.pagetext import main_text, text_lines, without_template
@@ -81,6 +82,17 @@ def test_near_duplicates_equal_brute_force(documents, rows):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (component[i] == i) for i, r in out.items())
 
 
+def test_near_duplicates_in_lists_longer_than_a_block(spark, monkeypatch):
+    """A chain in which only neighbours are similar, so that hubs cannot join it, and lists cut into many blocks."""
+    monkeypatch.setattr(neardup, "BLOCK", 3)
+    monkeypatch.setattr(neardup, "ROWS_PER_TASK", 12)
+    text = words(random.Random(11), 400).split()
+    chain = [(i, " ".join(text[10 * i : 10 * i + 100])) for i in range(30)]
+    lone = [(100, " ".join(text[:60])), (101, None), (102, chain[4][1])]
+    out = by_id(near_duplicates(spark.createDataFrame(chain + lone, "doc_id long, text string")))
+    assert {i: r["component_id"] for i, r in out.items()} == {i: i if i in (100, 101) else 0 for i in out}
+
+
 def test_suffix_array_and_prefixes_equal_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(200):
