@@ -25,11 +25,16 @@ MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
 # Base rules: fewest words, and the largest percentage of words in repeated windows.
 LEAST_WORDS = 20
 MOST_REPEATED = 30
-# Bands. A shortfall is counted in half interquartile ranges of the language and length class, which are taken
-# to be at least so wide; a text may fall short by so many in both measures together.
-LEAST_SPREAD = {"chars_per_token": 0.02, "token_entropy": 0.012}
+# How well the shipped vocabulary fits ordinary text, by language: characters per token, and token entropy at 512 tokens.
+# Fitted on 16,000 labelled texts of 32 to 30,000 tokens. Characters per token do not depend on the length; entropy
+# follows a parabola in the doublings of the token count, with the same slope and bend in all languages.
+LEVELS = {"de": (2.236, 0.715), "en": (2.213, 0.730), "es": (1.939, 0.717), "fr": (1.987, 0.710)}
+ENTROPY_SLOPE, ENTROPY_BEND = -0.0545, 0.0015
+# What counts as one step of shortfall: at 512 tokens, the power of the token count by which it shrinks, and its least
+# value. A text may fall short by so many steps in both measures together.
+STEPS = {"chars_per_token": (0.03, 0.35, 0.008), "token_entropy": (0.013, 0.1, 0.006)}
 MOST_SHORTFALL = 7.0
-# Share of byte-fallback tokens allowed above the median of the language.
+# Share of byte-fallback tokens allowed above what is usual in the language.
 MOST_EXTRA_BYTES = 0.2
 
 
@@ -144,31 +149,48 @@ def measured(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").mapInArrow(measure, schema)
 
 
+def usual_fit(rows: DataFrame, levels: dict[str, tuple[float, float]]) -> DataFrame:
+    """One row for each language that ``levels`` lacks: medians over its different texts, so that copies count once.
+
+    ``rows`` has ``entropy_level``, a text's token entropy carried to 512 tokens; texts of all lengths are taken together.
+    """
+    unknown = rows.where(F.col("chars_per_token").isNotNull() & ~F.coalesce(F.col("language").isin(*levels), F.lit(False)))
+    different = unknown.dropDuplicates(["language", *COUNTS, *MEASURES])
+    usual = {"usual_chars": "chars_per_token", "usual_entropy": "entropy_level", "usual_bytes": "byte_share"}
+    medians = [F.percentile_approx(column, 0.5, 1000).alias(name) for name, column in usual.items()]
+    return different.groupBy(F.col("language").alias("_language")).agg(*medians)
+
+
 def judged(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Every row's counts and measures with two verdicts: ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than 20 words or with over 30 % of its words in repeated 8-word windows.
-    Others are kept unless a public vocabulary fits them much worse than texts of their language and length: their
-    characters per token and token entropy lie too far below the medians, or too many tokens are single bytes.
-    The bands are quartiles over all rows, by language and by powers of two of the token count. Null and empty
-    texts fail. An empty table gives an empty result.
+    Others are kept unless a public vocabulary fits them much worse than ordinary texts of their language and length:
+    their characters per token and token entropy lie too far below the usual, or too many tokens are single bytes.
+    What is usual is known for the languages in LEVELS, so neither copies nor rare lengths among ``documents`` change
+    a verdict there. For other languages, and with another vocabulary, it is the median of the different texts of the
+    language. Null and empty texts fail. An empty table gives an empty result.
     """
-    rows = cut_lineage(measured(documents, vocabulary))
-    length = F.floor(F.log2(F.col("word_chars") / F.col("chars_per_token"))).alias("length_class")
-    rows = rows.select("*", length)
-    points = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_at") for m in MEASURES]
-    bands = rows.groupBy("language", "length_class").agg(*points)
-    bands = bands.withColumnsRenamed({"language": "_language", "length_class": "_class"})
-    same = F.col("language").eqNullSafe(F.col("_language")) & F.col("length_class").eqNullSafe(F.col("_class"))
-
-    def shortfall(measure: str) -> Column:
-        at = F.col(f"{measure}_at")
-        spread = F.greatest((at[2] - at[0]) / 2, F.lit(LEAST_SPREAD[measure]))
-        return F.greatest((at[1] - F.col(measure)) / spread, F.lit(0.0))
-
-    misfit = sum(shortfall(m) for m in LEAST_SPREAD) > MOST_SHORTFALL
-    misfit |= F.col("byte_share") > F.col("byte_share_at")[1] + MOST_EXTRA_BYTES
+    levels = {} if vocabulary else LEVELS
+    measures = cut_lineage(measured(documents, vocabulary))
+    doublings = F.log2(F.col("word_chars") / F.col("chars_per_token")) - 9
+    rows = measures.withColumn("doublings", doublings)
+    carried = F.col("token_entropy") - ENTROPY_SLOPE * F.col("doublings") - ENTROPY_BEND * F.col("doublings") ** 2
+    rows = rows.withColumn("entropy_level", carried)
+    # One row for each language, however many documents there are.
+    rows = rows.join(F.broadcast(usual_fit(rows, levels)), F.col("language").eqNullSafe(F.col("_language")), "left")
+
+    def known(at: int, other: str) -> Column:
+        cases = [F.when(F.col("language") == language, level[at]) for language, level in levels.items()]
+        return F.coalesce(*cases, F.col(other))
+
+    def steps(measure: str, below: Column) -> Column:
+        width, power, least = STEPS[measure]
+        return F.greatest(below / F.greatest(width * F.pow(F.lit(2.0), -power * F.col("doublings")), F.lit(least)), F.lit(0.0))
+
+    shortfall = steps("chars_per_token", known(0, "usual_chars") - F.col("chars_per_token"))
+    shortfall += steps("token_entropy", known(1, "usual_entropy") - F.col("entropy_level"))
+    misfit = (shortfall > MOST_SHORTFALL) | (F.col("byte_share") > F.coalesce("usual_bytes", F.lit(0.0)) + MOST_EXTRA_BYTES)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     kept = ~failed & ~F.coalesce(misfit, F.lit(False))
-    columns = [c for c in rows.columns if c != "length_class"]
-    return rows.join(bands, same, "left").select(*columns, failed.alias("base_failed"), kept.alias("kept"))
+    return rows.select(*measures.columns, failed.alias("base_failed"), kept.alias("kept"))

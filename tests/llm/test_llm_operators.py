@@ -26,6 +26,7 @@ from recweave.llm.suffixes import common_prefixes, suffix_array
 from recweave.llm.templates import contaminated
 from recweave.llm.tokencounts import token_counts
 from recweave.llm.vocabularies import WordPieces, sentence_model, vocabulary_path
+from tests.conftest import data_dir
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -164,6 +165,24 @@ def test_quality_counts_and_base_rules(documents, rows):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_fit_is_judged_apart_from_the_other_texts(spark):
+    """A junk text that is alone in its length, and clean texts among many copies; the junk is made up for the test."""
+    rng = random.Random(8)
+    texts = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("lang = 'en' and text is not null")
+    good = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet").where("quality = 1")
+    pool = " ".join(r["text"] for r in texts.join(good, "doc_id").orderBy("doc_id").select("text").limit(200).collect()).split()
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(pool, k=n))
+
+    junk = " ".join(word + rng.choice(["***", "$$$", "###", "%%%", "&&&"]) for word in prose(6000).split())
+    copy, clean = prose(200), [prose(200) for _ in range(10)]
+    rows = [junk, *clean, *[copy] * 90]
+    for lang in ("en", "xx"):
+        out = by_id(judged(spark.createDataFrame([(i, t, lang, "s") for i, t in enumerate(rows)], DOCUMENTS)))
+        assert [i for i, r in out.items() if not r["kept"]] == [0]
+
+
 def test_scores_add_up_to_a_distribution_and_beat_single_words(spark):
     rng = random.Random(4)
     follow = {w: rng.sample("abcdefgh", 2) for w in "abcdefgh"}
