@@ -14,14 +14,17 @@ LEAST_SHARE_CHANGED = 0.8
 # Benchmark windows joined at once. A larger benchmark is joined in blocks of this many.
 BLOCK = 500_000
 UNITS = "mm cm km m kg mg g lb lbs oz ml l litres liters miles mile feet ft inches hours hour minutes minute seconds days weeks months years dollars euros cents percent degrees"
-NUMBER = r"\p{N}+(?:[.,:/]\p{N}+)*"
-# A capitalised word is a name unless it begins a sentence: the word before it must end in a letter, digit or comma.
-NAME = r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}'-]*"
+NUMBER = r"\p{N}+(?:[.,:/_]\p{N}+)*"
+# Any capitalised word can be a name, also at the start of a sentence. Names in a row are one name, with titles and initials.
+NAME = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'_.-]*"
+BETWEEN_NAMES = r"(?<![\p{L}\p{N}])((?:Mr|Mrs|Ms|Dr|Prof|St|\p{Lu})\.|\p{Lu}[\p{L}'-]*) (?=\p{Lu})"
+BETWEEN_NUMBERS = r"(?<=\p{N}) (?=\p{N})"
 
 
 def squeezed(text: Column | str) -> Column:
-    """Words separated by single spaces."""
-    return F.trim(F.regexp_replace(text, r"[\s ]+", " "))
+    """Words separated by single spaces; names in a row, and numbers in a row, are joined to one word."""
+    words = F.trim(F.regexp_replace(text, r"[\s ]+", " "))
+    return F.regexp_replace(F.regexp_replace(words, BETWEEN_NAMES, "$1_"), BETWEEN_NUMBERS, "_")
 
 
 def template(text: Column | str) -> Column:

@@ -212,6 +212,21 @@ def test_benchmark_questions_with_other_values_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1)}
 
 
+def test_names_at_sentence_starts_and_of_several_words_are_exchanged(spark):
+    item = "At the market there are many red apples. Tom gives 2 to Ann. After that both of them walk home and count how many apples are left in the old basket"
+    texts = [
+        item.replace("Tom gives 2 to Ann", "Bob gives 3 to Eve"),
+        item.replace("Tom gives 2 to Ann", "Tom gives 2 to Anna Maria"),
+        item.replace("Tom gives 2 to Ann", "Dr. Eva Lee gives 10 000 to J. Smith"),
+        item.replace("Tom gives 2 to Ann", "Bob gives 3 to Eve").replace("apples", "pears").replace("home", "away"),
+    ]
+    found = contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string"),
+    ).collect()
+    assert {r["doc_id"]: r["share"] for r in found} == {0: 1.0, 1: 1.0, 2: 1.0}
+
+
 def test_pages_lose_furniture_and_templates(spark):
     page = '<head><title>T</title></head><nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>One <b>t</b>wo<br>three</article><footer>F'
     assert text_lines(page) == (["A & B", "One two three"], True)
