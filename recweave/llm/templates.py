@@ -55,7 +55,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Both texts become templates; windows of eight template words are joined by hash. Matches are counted by how far
     the document's window lies from the item's, so they must line up. A document has an item when half of the item's
-    windows line up and the slots hold the item's own values, or four fifths do and the values were exchanged
+    windows line up and the slots in them hold the item's own values, or four fifths do and the values were exchanged
     consistently: each value of the item always for the same other value, and no two for one.
 
     Returns doc_id, item_id, share (of the item's windows), changed (number of exchanged values). Items of fewer than
@@ -80,17 +80,28 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             found = met if found is None else found.union(met)
     if found is None:
         return documents.select("doc_id").limit(0).join(benchmark.select("item_id").limit(0)).selectExpr("*", "0.0D share", "0L changed")
-    lined = found.groupBy("doc_id", "item_id", "version", "shift").agg(F.count_distinct("place").alias("hits"))
+    lined = found.groupBy("doc_id", "item_id", "version", "shift").agg(F.collect_set("place").alias("places"))
     totals = items.select("item_id", F.xxhash64("item").alias("version"), "item", "words")
     total = F.greatest(F.size("words") - WINDOW + 1, F.lit(1))
-    lined = lined.join(totals, ["item_id", "version"]).withColumn("share", F.col("hits") / total).where(F.col("share") >= LEAST_SHARE)
+    lined = lined.join(totals, ["item_id", "version"]).withColumn("share", F.size("places") / total).where(F.col("share") >= LEAST_SHARE)
     both = lined.join(texts.dropDuplicates(["doc_id", "text"]), "doc_id")
-    # Slots are compared over the part of the item that lies inside the document.
+    # Slots are compared where a matching window covers them; the rest of the item need not be in the document.
     skip = F.greatest(-F.col("shift"), F.lit(0))
     here = F.slice(plain("text"), F.col("shift") + skip + 1, F.size("words"))
-    zipped = F.arrays_zip(F.slice("words", skip + 1, F.size("words")).alias("w"), F.slice(plain("item"), skip + 1, F.size("words")).alias("a"), here.alias("b"))
-    slots = F.filter(zipped, lambda z: z["w"].startswith("#") & z["b"].isNotNull())
-    pairs = F.array_distinct(F.transform(slots, lambda z: F.struct(z["a"].alias("a"), z["b"].alias("b"))))
+    own = [F.slice(words, skip + 1, F.size("words")).alias(name) for words, name in ((F.col("words"), "w"), (plain("item"), "a"))]
+    zipped = F.arrays_zip(*own, here.alias("b"), F.sequence(skip, F.size("words") - 1).alias("at"))
+
+    def covered(z: Column) -> Column:
+        return F.exists("places", lambda place: (place <= z["at"]) & (z["at"] < place + WINDOW))
+
+    def value(z: Column) -> Column:
+        """The document's value; names or numbers directly before or after the item are no part of it."""
+        first = (z["at"] == 0) & z["b"].endswith(z["a"])
+        last = (z["at"] == F.size("words") - 1) & z["b"].startswith(z["a"])
+        return F.when(first | last, z["a"]).otherwise(z["b"])
+
+    slots = F.filter(zipped, lambda z: z["w"].startswith("#") & z["b"].isNotNull() & covered(z))
+    pairs = F.array_distinct(F.transform(slots, lambda z: F.struct(z["a"].alias("a"), value(z).alias("b"))))
     both = both.withColumn("slots", pairs)
 
     def values(name: str) -> Column:

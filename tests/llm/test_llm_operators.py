@@ -227,6 +227,17 @@ def test_names_at_sentence_starts_and_of_several_words_are_exchanged(spark):
     assert {r["doc_id"]: r["share"] for r in found} == {0: 1.0, 1: 1.0, 2: 1.0}
 
 
+def test_part_of_a_benchmark_question_is_found_in_a_longer_text(spark):
+    first = "Under the old bridge a grey cat waits for the fishermen who come back every morning with their small boats and"
+    item = f"{first} on 12 days Maria counted 40 fish: how many?"
+    texts = [f"{first} nothing else of it is here, only words that go on about 99 other things and Berlin for a long while", f"By Anna Lee\n{first} then it ends"]
+    found = contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string"),
+    ).collect()
+    assert {r["doc_id"]: r["changed"] for r in found} == {0: 0, 1: 0}
+
+
 def test_pages_lose_furniture_and_templates(spark):
     page = '<head><title>T</title></head><nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>One <b>t</b>wo<br>three</article><footer>F'
     assert text_lines(page) == (["A & B", "One two three"], True)
