@@ -11,8 +11,9 @@ from recweave.llm.ranking import range_count, with_rank
 def passages(text: Column) -> Column:
     """A message's passages in order: runs of lines with the same number of quote marks, with that ``level``.
 
-    ``text`` has the lines without their marks; ``key`` is a hash that ignores case and white space. Marks are ``>``
-    at the start of a line, with or without spaces between them. Blank lines belong to the passage around them.
+    ``text`` has the lines without their marks; ``key`` is a hash that ignores case and white space, and ``parts`` has
+    such hashes of the passage, its paragraphs and its lines. Marks are ``>`` at the start of a line, with or without
+    spaces between them. Blank lines belong to the passage around them.
     """
     lines = F.transform(
         F.split(text, "\r?\n"),
@@ -30,18 +31,28 @@ def passages(text: Column) -> Column:
 
     runs = F.aggregate(lines, F.array().cast("array<struct<level:int,text:string>>"), add)
 
-    def words(p: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(p["text"]), r"\s+", " "))
+    def words(text: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
-    full = F.filter(runs, lambda p: words(p) != "")
-    return F.transform(full, lambda p: F.struct(p["level"].alias("level"), p["text"].alias("text"), F.xxhash64(words(p)).alias("key")))
+    def parts(text: Column) -> Column:
+        pieces = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n"))
+        return F.array_distinct(F.transform(F.filter(F.transform(pieces, words), lambda w: w != ""), lambda w: F.xxhash64(w)))
+
+    full = F.filter(runs, lambda p: words(p["text"]) != "")
+    return F.transform(
+        full,
+        lambda p: F.struct(
+            p["level"].alias("level"), p["text"].alias("text"), F.xxhash64(words(p["text"])).alias("key"), parts(p["text"]).alias("parts")
+        ),
+    )
 
 
 def linked_messages(messages: DataFrame, thread: str = "conv_id", order: str = "turn") -> DataFrame:
     """``messages`` (a thread id, an ascending number in it and ``text``) as conversations in reply order, without quotes.
 
-    Each quoted passage is looked up among the passages that earlier messages of the thread wrote themselves; its
-    original is the first of them. A message answers the latest original of its outermost quotes. Adds ``own_text``,
+    Each quoted passage is looked up among what earlier messages of the thread wrote themselves: whole, by paragraph and
+    by line, so a quote may be trimmed. Each part comes from the first message that wrote it, and the passage from the
+    latest of these: no message before that one wrote all the parts. A message answers the latest original of its outermost quotes. Adds ``own_text``,
     ``reply_to`` (the order number of the answered message, or null), ``n_quotes``, ``n_linked``, ``quote_depth`` and
     ``position``, a place in the thread (from 0) that comes after that of the answered message.
 
@@ -54,14 +65,15 @@ def linked_messages(messages: DataFrame, thread: str = "conv_id", order: str = "
     named = messages.withColumn("_id", F.xxhash64(F.struct(*messages.columns)))
     split = passages(F.coalesce("text", F.lit("")))
     parsed = named.select("_id", F.col(thread).alias("_thread"), F.col(order).alias("_order"), F.explode(split).alias("p"))
-    parsed = parsed.select("*", "p.level", "p.key")
-    own = parsed.where("level = 0").groupBy("_thread", "key").agg(F.min("_order").alias("_first"))
-    asked = parsed.where("level > 0").groupBy("_thread", "_order", "_id", "level", "key").agg(F.count(F.lit(1)).alias("_times"))
-    met = asked.join(own, ["_thread", "key"], "left").withColumn("_first", F.when(F.col("_first") < F.col("_order"), F.col("_first")))
+    parsed = parsed.select("_id", "_thread", "_order", "p.level", "p.key", F.explode("p.parts").alias("part"))
+    own = parsed.where("level = 0").groupBy("_thread", "part").agg(F.min("_order").alias("_first"))
+    asked = parsed.where("level > 0").distinct()
+    met = asked.join(own, ["_thread", "part"], "left").withColumn("_first", F.when(F.col("_first") < F.col("_order"), F.col("_first")))
+    passage = F.struct("level", "key")
     links = met.groupBy("_id").agg(
         F.max(F.when(F.col("level") == 1, F.col("_first"))).alias("reply_to"),
-        F.count(F.lit(1)).alias("n_quotes"),
-        F.count("_first").alias("n_linked"),
+        F.size(F.collect_set(passage)).alias("n_quotes"),
+        F.size(F.collect_set(F.when(F.col("_first").isNotNull(), passage))).alias("n_linked"),
         F.max("level").alias("quote_depth"),
     )
     written = F.transform(F.filter(split, lambda p: p["level"] == 0), lambda p: F.trim(p["text"]))

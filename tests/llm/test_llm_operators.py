@@ -255,3 +255,14 @@ def test_quotes_are_linked_and_removed(spark):
     assert [out[1, t]["reply_to"] for t in range(3)] == [None, 0, 1]
     assert (out[1, 2]["quote_depth"], out[1, 2]["n_linked"], out[2, 0]["n_linked"], out[2, 0]["own_text"]) == (2, 2, 0, "lost")
     assert [out[1, t]["position"] for t in range(3)] == [0, 1, 2]
+
+
+def test_trimmed_quotes_are_linked(spark):
+    """Made-up messages that quote one paragraph, one line, or a line that nobody wrote."""
+    first = "Dear all,\nthe boat leaves at nine.\n\nPlease bring a coat,\nit will be cold."
+    texts = [first, "Thanks!", "I have one.\n> Please bring a coat,\n> it will be cold.", "At nine?\n> the boat leaves at nine.", "No.\n> Nobody wrote this."]
+    frame = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "conv_id long, turn long, text string")
+    out = {r["turn"]: r for r in linked_messages(frame).collect()}
+    assert [out[t]["reply_to"] for t in range(5)] == [None, None, 0, 0, None]
+    assert [(out[t]["n_quotes"], out[t]["n_linked"]) for t in range(5)] == [(0, 0), (0, 0), (1, 1), (1, 1), (1, 0)]
+    assert out[0]["own_text"] == first
