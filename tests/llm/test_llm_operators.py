@@ -248,6 +248,14 @@ def test_pages_lose_furniture_and_templates(spark):
     assert out == {0: "Story 0", 1: "Story 1", 2: "Story 2", 3: "Story 3", 9: "", 10: "A & B\nOne two three"}
 
 
+def test_copies_of_a_page_lose_the_template_too(spark):
+    story = "<p>Welcome<p>Story {}<p>Bye"
+    rows = [(i, f"http://h.example/a?session={i}", story.format("A")) for i in range(5)]
+    rows += [(5, "http://h.example/b", story.format("B")), (6, "http://h.example/c", "<p>Welcome<p>Bye"), (7, "http://h.example/d", "<p> ")]
+    out = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {**dict.fromkeys(range(5), "Story A"), 5: "Story B", 6: "", 7: ""}
+
+
 def test_quotes_are_linked_and_removed(spark):
     rows = [(1, 0, "Hello there"), (1, 1, "Hi!\n> Hello  there"), (1, 2, "Fine.\n> Hi!\n> > hello there"), (2, 0, "> Hello there\nlost"), (None, 0, None)]
     out = {(r["conv_id"], r["turn"]): r for r in linked_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()}
