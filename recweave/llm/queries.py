@@ -9,11 +9,14 @@ from recweave.llm.interleave import interleaved_shards
 from recweave.llm.neardup import near_duplicates
 from recweave.llm.packing import packed_documents
 from recweave.llm.pagetext import main_text
+from recweave.llm.periodic import collapsed_runs
 from recweave.llm.quality import judged
 from recweave.llm.repeats import without_repeats
 from recweave.llm.scoring import scored
 from recweave.llm.templates import contaminated
 from recweave.llm.tokencounts import token_counts
+from recweave.llm.tokenfiles import read_token_files, write_token_files
+from recweave.session import new_run_dir
 
 SHARDS = 24
 TOKEN_LIMIT = 4096
@@ -82,3 +85,29 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and checksums of all runs and of the words kept."""
+    found = collapsed_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    length, start, period = (F.col("longest")[f"col{i}"] for i in (1, 2, 3))
+    return found.withColumn("longest", longest.cast("struct<col1: bigint, col2: bigint, col3: bigint>")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-start).alias("start"),
+        length.alias("length"),
+        (-period).alias("period"),
+        F.floor(1000 * length / -period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def round_trip_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as seekable files and describe every document as read back from them."""
+    files = new_run_dir(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), files)
+    read = read_token_files(spark, files)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
