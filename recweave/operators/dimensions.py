@@ -15,10 +15,6 @@ from recweave.functions.columns import (
     utc_datetime_epoch,
 )
 
-# A vocabulary that is turned into columns or exploded per row must stay small;
-# beyond this a sparse encoding (StringIndexer + OneHotEncoder) is the tool.
-MAX_VOCABULARY = 20_000
-
 
 def lower_column_names(df: DataFrame) -> DataFrame:
     """Lower-case and trim every column name."""
@@ -48,26 +44,15 @@ def genre_tokens(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", F.explode(split_tokens("genres", r"\|", lower=True)).alias("genre"))
 
 
-def collect_vocabulary(tokens: DataFrame, column: str, cap: int = MAX_VOCABULARY) -> list:
-    """Sorted distinct values of a token column, refusing vocabularies above ``cap``."""
-    vals = tokens.select(column).where(F.col(column).isNotNull()).distinct().limit(cap + 1).collect()
-    if len(vals) > cap:
-        raise ValueError(f"vocabulary of {column} exceeds {cap} values; use a sparse encoding instead")
-    return sorted(r[0] for r in vals)
-
+def genre_flags(movies: DataFrame) -> DataFrame:
+    """Long 0/1 flags: one row per movie and genre token, 1 when the lower-cased genres contain it.
 
-def genre_flags(movies: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
-    """Long 0/1 flags: one row per movie and vocabulary token, 1 when the lower-cased genres contain it.
-
-    Containment is by substring, so a token inside a longer one also flags.
+    Containment is by substring, so a token inside a longer one also flags. The result has a row for every movie and
+    token by definition, whatever the number of tokens.
     """
-    vocab = vocabulary if vocabulary is not None else collect_vocabulary(genre_tokens(movies), "genre")
-    arr = F.array(*[F.lit(t) for t in vocab]) if vocab else F.array().cast("array<string>")
     text = F.lower(F.col("genres"))
-    flag = F.when(text.isNull(), F.lit(0)).otherwise((F.instr(text, F.col("genre")) > 0).cast("int"))
-    return movies.select("movie_id", "genres", F.explode(arr).alias("genre")).select(
-        "movie_id", "genre", flag.alias("flag")
-    )
+    flag = F.coalesce((F.instr(text, F.col("genre")) > 0).cast("int"), F.lit(0))
+    return movies.crossJoin(genre_tokens(movies).select("genre").distinct()).select("movie_id", "genre", flag.alias("flag"))
 
 
 def rating_days(ratings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recweave.functions.columns import split_tokens, valid_rating
-from recweave.operators.dimensions import collect_vocabulary
+from recweave.operators.encoding import dense_vector, sparse_vector, with_positions
 from recweave.operators.ordering import dense_index
 
 BUSINESS_NUMERIC = ["latitude", "longitude", "stars", "review_count"]
@@ -20,32 +20,22 @@ REVIEWER_NUMERIC = [
 REVIEWER_GENDERS = ["female", "male"]
 
 
-def _one_hot(value, vocab: list[str]):
-    if not vocab:
-        return F.array().cast("array<double>")
-    return F.transform(F.array(*[F.lit(v) for v in vocab]), lambda t: F.coalesce((t == value).cast("double"), F.lit(0.0)))
+def business_sparse_vectors(businesses: DataFrame) -> DataFrame:
+    """Numbers, one-hot city and state (exact text) and multi-hot ';' categories of each business as a sparse vector.
 
-
-def _multi_hot(tokens, vocab: list[str]):
-    if not vocab:
-        return F.array().cast("array<double>")
-    return F.transform(F.array(*[F.lit(v) for v in vocab]), lambda t: F.array_contains(tokens, t).cast("double"))
+    Tokens stand in code-point order within their stretch. Dictionaries may have any size.
+    """
+    b, hot = businesses.select("business_id", *BUSINESS_NUMERIC, "city", "state", "categories"), []
+    for column, tokens in (("city", F.array), ("state", F.array), ("categories", lambda c: split_tokens(c, ";"))):
+        b, size = with_positions(b, column, tokens, f"_{column}")
+        hot.append((f"_{column}", size))
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BUSINESS_NUMERIC]
+    return b.select("business_id", sparse_vector(numbers, hot).alias("features"))
 
 
 def business_feature_vectors(businesses: DataFrame) -> DataFrame:
-    """Numbers, one-hot city and state (exact text), multi-hot ';' categories, as one double array.
-
-    Vocabularies are sorted by code point and bounded in size.
-    """
-    b = businesses.select(
-        "business_id", *BUSINESS_NUMERIC, "city", "state", split_tokens("categories", ";").alias("_cats")
-    )
-    cities = collect_vocabulary(b, "city")
-    states = collect_vocabulary(b, "state")
-    cats = collect_vocabulary(b.select(F.explode("_cats").alias("c")), "c")
-    nums = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BUSINESS_NUMERIC])
-    vec = F.concat(nums, _one_hot(F.col("city"), cities), _one_hot(F.col("state"), states), _multi_hot(F.col("_cats"), cats))
-    return b.select("business_id", vec.alias("features"))
+    """The vectors of ``business_sparse_vectors`` as arrays of doubles, all of the same length."""
+    return business_sparse_vectors(businesses).select("business_id", dense_vector("features").alias("features"))
 
 
 def reviewer_feature_vectors(reviewers: DataFrame) -> DataFrame:

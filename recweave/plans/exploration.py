@@ -149,7 +149,7 @@ def genre_frequency(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
 
     counts = dims.genre_tokens(_t(spark, root, "movies")).groupBy("genre").agg(F.count(F.lit(1)).alias("movies"))
-    # The vocabulary is small (bounded by collect_vocabulary elsewhere); one ordered window suffices.
+    # One row for each genre is left here; one ordered window suffices.
     return counts.select(
         "genre", "movies", F.row_number().over(Window.orderBy(F.desc("movies"), "genre")).cast("int").alias("rank")
     )
