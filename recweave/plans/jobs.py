@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recweave.functions.columns import epoch_day, epoch_month, month_label, parse_utc_datetime, split_tokens, strip_ws
-from recweave.operators import content, features, itemknn, metrics, similarity
+from recweave.operators import centroids, content, features, itemknn, metrics, similarity
 from recweave.operators import ratings as rt
 from recweave.operators import sample as smp
 from recweave.operators.dimensions import clean_viewers, genre_flags, movie_release_year
@@ -246,7 +246,7 @@ def content_knn_tune_evaluate(spark: SparkSession, root: str, out_dir: str | Non
     reports = []
 
     ks_item = list(range(1, 31))
-    nb_item = write_and_reload(similarity.feature_cosine_topk(bvec, "business_id", max(ks_item)), os.path.join(out, "item_neighbors"))
+    nb_item = write_and_reload(centroids.nearest_neighbors(bvec, "business_id", max(ks_item)), os.path.join(out, "item_neighbors"))
     curve_i = write_and_reload(content.tune_k_f1_item(val.select("user_id", "business_id"), val, nb_item, catalog_b, ks_item),
                                os.path.join(out, "tune_item"))
     k_item = curve_i.where("is_best").first()["k"]
@@ -258,10 +258,10 @@ def content_knn_tune_evaluate(spark: SparkSession, root: str, out_dir: str | Non
     ks_user = list(range(10, 301, 10))
     train_users = train.select("user_id").distinct()
     val_users = val.select("user_id").distinct()
-    nb_user_v = similarity.feature_cosine_topk(rvec, "user_id", max(ks_user), candidates=val_users)
+    nb_user_v = centroids.nearest_neighbors(rvec, "user_id", max(ks_user), candidates=val_users)
     curve_u = write_and_reload(content.tune_k_f1_user(val, val, nb_user_v, val_users, catalog_s, ks_user), os.path.join(out, "tune_user"))
     k_user = curve_u.where("is_best").first()["k"]
-    nb_user_t = similarity.feature_cosine_topk(rvec, "user_id", k_user, candidates=train_users)
+    nb_user_t = centroids.nearest_neighbors(rvec, "user_id", k_user, candidates=train_users)
     lists_u = write_and_reload(content.recommend_content_user(train, nb_user_t, train_users, catalog_s, k_user),
                                os.path.join(out, "lists_user"))
     e_u = metrics.EvalInput(lists_u, test, n_users, n_items, 10, user="user_id", item="business_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recweave.operators import content, features, itemknn, metrics, recommend, similarity
+from recweave.operators import centroids, content, features, itemknn, metrics, recommend, similarity
 from recweave.operators.ratings import part
 from recweave.plans.preparation import CHRONOLOGICAL_SPLIT_SQL as _SPLIT
 from recweave.plans.preparation import movie_split, review_split_of
@@ -77,21 +77,21 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_cosine_neighbors(spark: SparkSession, root: str, k: int = K) -> DataFrame:
-    return similarity.feature_cosine_topk(business_feature_vectors(spark, root), "business_id", k)
+    return centroids.nearest_neighbors(business_feature_vectors(spark, root), "business_id", k)
 
 
 def reviewer_cosine_neighbors(spark: SparkSession, root: str, k: int = K) -> DataFrame:
-    return similarity.feature_cosine_topk(reviewer_feature_vectors(spark, root), "user_id", k)
+    return centroids.nearest_neighbors(reviewer_feature_vectors(spark, root), "user_id", k)
 
 
 def approx_business_neighbors(spark: SparkSession, root: str, k: int = K) -> DataFrame:
-    return similarity.approx_feature_neighbors(business_feature_vectors(spark, root), "business_id", k)
+    return centroids.nearest_neighbors(business_feature_vectors(spark, root), "business_id", k, exact=False)
 
 
 def content_item_lists(spark: SparkSession, root: str, split: DataFrame, k: int = K, n: int = N,
                        history_part: str = "train") -> DataFrame:
     vecs = business_feature_vectors(spark, root)
-    nb = similarity.feature_cosine_topk(vecs, "business_id", k)
+    nb = centroids.nearest_neighbors(vecs, "business_id", k)
     history = part(split, history_part).select("user_id", "business_id")
     return content.recommend_content_item(history, nb, vecs.select("business_id"), k, n)
 
@@ -100,7 +100,7 @@ def content_user_lists(spark: SparkSession, root: str, split: DataFrame, k: int
                        history_part: str = "train") -> DataFrame:
     hist = part(split, history_part)
     users = hist.select("user_id").distinct()
-    nb = similarity.feature_cosine_topk(reviewer_feature_vectors(spark, root), "user_id", k, candidates=users)
+    nb = centroids.nearest_neighbors(reviewer_feature_vectors(spark, root), "user_id", k, candidates=users)
     catalog = split.select("business_id").distinct()
     return content.recommend_content_user(hist, nb, users, catalog, k, n)
 
@@ -118,7 +118,7 @@ def recommend_content_user(spark: SparkSession, root: str) -> DataFrame:
 def tune_k_f1_content_item(spark: SparkSession, root: str, ks: tuple[int, ...] = tuple(range(1, 31))) -> DataFrame:
     split = review_split(spark, root).cache()
     vecs = business_feature_vectors(spark, root)
-    nb = similarity.feature_cosine_topk(vecs, "business_id", max(ks))
+    nb = centroids.nearest_neighbors(vecs, "business_id", max(ks))
     val = part(split, "validation")
     return content.tune_k_f1_item(val.select("user_id", "business_id"), val, nb, vecs.select("business_id"), ks)
 
@@ -127,7 +127,7 @@ def tune_k_f1_content_user(spark: SparkSession, root: str, ks: tuple[int, ...] =
     split = review_split(spark, root).cache()
     val = part(split, "validation")
     users = val.select("user_id").distinct()
-    nb = similarity.feature_cosine_topk(reviewer_feature_vectors(spark, root), "user_id", max(ks), candidates=users)
+    nb = centroids.nearest_neighbors(reviewer_feature_vectors(spark, root), "user_id", max(ks), candidates=users)
     catalog = split.select("business_id").distinct()
     return content.tune_k_f1_user(val, val, nb, users, catalog, ks)
 

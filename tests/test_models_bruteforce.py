@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from recweave.operators import content, itemknn, metrics, similarity
+from recweave.operators import centroids, content, itemknn, metrics, similarity
 from recweave.plans import models
 from tests.conftest import data_dir
 
@@ -32,7 +32,7 @@ def brute_topk(ids, vecs, k):
 def test_feature_cosine_topk_is_exact(spark, name, id_col):
     vecs = getattr(models, name)(spark, data_dir("sf0.01")).toPandas()
     want = brute_topk(list(vecs[id_col]), list(vecs["features"]), 10)
-    got = similarity.feature_cosine_topk(
+    got = centroids.nearest_neighbors(
         spark.createDataFrame(vecs), id_col, 10, block_rows=64
     ).toPandas()
     for key, grp in got.groupby(id_col):
@@ -45,7 +45,7 @@ def test_feature_cosine_topk_is_exact(spark, name, id_col):
 def test_feature_cosine_zero_vectors(spark):
     # Made-up vectors for the test: one all-zero row.
     df = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [1.0, 0.0]), ("c", [1.0, 1.0])], "id string, features array<double>")
-    got = {(r["id"], r["rank"]): (r["nbr_id"], r["sim"]) for r in similarity.feature_cosine_topk(df, "id", 2).collect()}
+    got = {(r["id"], r["rank"]): (r["nbr_id"], r["sim"]) for r in centroids.nearest_neighbors(df, "id", 2).collect()}
     assert got[("a", 1)] == ("b", 0.0) and got[("a", 2)] == ("c", 0.0)
     assert got[("b", 1)][0] == "c" and got[("b", 2)] == ("a", 0.0)
 
@@ -68,8 +68,8 @@ def test_approx_neighbors_hot_bucket_matches_exact(spark):
     rows = [(f"b{i:03d}", [1.0, 2.0, 0.0]) for i in range(60)]
     rows += [("c001", [0.0, 1.0, 3.0]), ("c002", [3.0, 0.0, 1.0]), ("c003", [0.0, 0.0, 0.0])]
     df = spark.createDataFrame(rows, "business_id string, features array<double>")
-    got = similarity.approx_feature_neighbors(df, "business_id", k=5, block_rows=7).collect()
-    exact = similarity.feature_cosine_topk(df, "business_id", k=5).collect()
+    got = centroids.nearest_neighbors(df, "business_id", k=5, block_rows=7, exact=False).collect()
+    exact = centroids.nearest_neighbors(df, "business_id", k=5).collect()
     hot = lambda rs: sorted((r["business_id"], r["rank"], r["nbr_id"]) for r in rs if r["business_id"].startswith("b"))
     assert hot(got) == hot(exact)
     for r in got:
@@ -144,7 +144,7 @@ def test_content_item_lists_match_brute_force(spark):
     root = data_dir("sf0.01")
     split = models.review_split(spark, root).toPandas()
     vecs = models.business_feature_vectors(spark, root)
-    nb = similarity.feature_cosine_topk(vecs, "business_id", 10).toPandas()
+    nb = centroids.nearest_neighbors(vecs, "business_id", 10).toPandas()
     want = brute_content_item(split, nb, [r[0] for r in vecs.select("business_id").collect()], 10, 10)
     got = models.recommend_content_item(spark, root).toPandas()
     assert set(got.user_id) == set(want)
@@ -243,7 +243,7 @@ def test_content_tuning_matches_single_k(spark):
 
     val = part(split, "validation")
     vecs = models.business_feature_vectors(spark, root)
-    nb = similarity.feature_cosine_topk(vecs, "business_id", 5)
+    nb = centroids.nearest_neighbors(vecs, "business_id", 5)
     curve = {r["k"]: r["f1"] for r in content.tune_k_f1_item(val.select("user_id", "business_id"), val, nb, vecs.select("business_id"), [2, 5]).collect()}
     for k in (2, 5):
         lists = content.recommend_content_item(val.select("user_id", "business_id"), nb, vecs.select("business_id"), k, 10)
