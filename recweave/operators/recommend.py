@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from recweave.operators.ordering import dense_index, ordered_index
 
-TIE_DECIMALS = 12
+# Scores that agree to so many decimals are ties; sums of the same terms in another order differ by less.
+TIE_DECIMALS = 9
 
 
 def _keys(user: str | list[str]) -> list[str]:

@@ -221,12 +221,6 @@ def batch_recommendations_serving(
     return spark.read.parquet(path).select("model", "dataset", "user_id", "rank", "movie_id", "score")
 
 
-def lookup_recommendations(spark: SparkSession, serving_path: str, user_id: int, lookup_buckets: int = 64) -> DataFrame:
-    """Point lookup of one user's list: partition pruning on the bucket, row-group pruning on the id."""
-    bucket = spark.range(1).select(F.pmod(F.xxhash64(F.lit(user_id).cast("long")), F.lit(lookup_buckets))).first()[0]
-    return spark.read.parquet(serving_path).where((F.col("user_bucket") == bucket) & (F.col("user_id") == user_id)).orderBy("rank")
-
-
 # ---------------------------------------------------------------- content kNN tune and evaluate
 
 def content_knn_tune_evaluate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
