@@ -6,6 +6,8 @@ import os
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +75,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs inside as planned. Adaptive execution starts a job and plans anew for every shuffle, which costs more
+    than it gains where many short stages with a set number of partitions follow each other."""
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle the functions of a module by value, so executors need not import this package."""
     from pyspark import cloudpickle
