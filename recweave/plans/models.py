@@ -14,7 +14,7 @@ from recweave.operators import centroids, content, features, itemknn, metrics, r
 from recweave.operators.ratings import part
 from recweave.plans.preparation import CHRONOLOGICAL_SPLIT_SQL as _SPLIT
 from recweave.plans.preparation import movie_split, review_split_of
-from recweave.session import new_run_dir
+from recweave.session import cut_lineage, new_run_dir
 from recweave.sources.store import write_table
 from recweave.sources.tables import read_table
 
@@ -110,6 +110,11 @@ def recommend_content_item(spark: SparkSession, root: str) -> DataFrame:
     return content_item_lists(spark, root, split)
 
 
+def content_item_lists_validation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Lists from the businesses of the validation part, the history that k is tuned on."""
+    return content_item_lists(spark, root, cut_lineage(review_split(spark, root)), history_part="validation")
+
+
 def recommend_content_user(spark: SparkSession, root: str) -> DataFrame:
     split = review_split(spark, root).cache()
     return content_user_lists(spark, root, split)
