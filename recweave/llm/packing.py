@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recweave.llm.ranking import range_count, unit_hash, with_rank
-from recweave.llm.vocabularies import shipped, vocabulary_path, word_pieces
+from recweave.llm.vocabularies import WordPieces, resident, shipped, vocabulary_path
 from recweave.session import cut_lineage
 
 CAPACITY = 4096
@@ -28,7 +28,7 @@ def token_pieces(documents: DataFrame, vocabulary: str | None = None, capacity:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_pieces(shared)
+        encoder = resident(WordPieces, shared)
         for docs in batches:
             rows = []
             for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recweave.llm.vocabularies import WordTable, sentence_model, shipped, vocabulary_path
+from recweave.llm.vocabularies import WordTable, resident, sentence_model, shipped, vocabulary_path
 from recweave.llm.wordbytes import SPACE, chunks, mix, range_hashes, word_spans
 from recweave.session import cut_lineage
 
@@ -115,11 +114,6 @@ class Fertility:
         return sum(map(len, words)) / len(ids), float(self.is_byte[ids].mean()), entropy
 
 
-@lru_cache(2)
-def _fertility(shared) -> Fertility:
-    return Fertility(shared.value)
-
-
 def script_of(text: str) -> str | None:
     """The script of the first letter, as the first word of its Unicode name."""
     letter = next(filter(str.isalpha, text), None)
@@ -134,7 +128,7 @@ def measured(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     shared = shipped(documents.sparkSession, vocabulary or vocabulary_path("piece_bpe_32k.model"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fertility = _fertility(shared)
+        fertility = resident(Fertility, shared)
         for docs in batches:
             texts = docs.column("text")
             counts = [text_counts(data, offsets) for _, data, offsets in chunks(texts, CHUNK_BYTES)]

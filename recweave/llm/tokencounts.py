@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recweave.llm.vocabularies import SentenceCounts, shipped, vocabulary_path
+from recweave.llm.vocabularies import SentenceCounts, resident, shipped, vocabulary_path
 
 # The table of frequent words is read from about this many documents and holds this many words. It decides
 # only which lengths workers need not work out for themselves, never a result.
@@ -26,11 +25,6 @@ def frequent_lengths(documents: DataFrame, model: bytes, total: int) -> dict[str
     return {r["word"]: counter.length(r["word"]) for r in top.select("word").toLocalIterator() if "▁" not in r["word"]}
 
 
-@lru_cache(2)
-def _counter(model, frequent) -> SentenceCounts:
-    return SentenceCounts(model.value, frequent.value)
-
-
 def token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """doc_id, n_bytes (UTF-8) and n_tokens of each row's whole text; null counts as empty, rows are kept as they are.
 
@@ -42,7 +36,7 @@ def token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFra
     frequent = spark.sparkContext.broadcast(frequent_lengths(documents, model.value, documents.count()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _counter(model, frequent)
+        counter = resident(SentenceCounts, model, frequent)
         for docs in batches:
             tokens = [counter.count(text or "") for text in docs["text"]]
             yield docs[["doc_id", "n_bytes"]].assign(n_tokens=tokens).astype({"doc_id": "Int64"})

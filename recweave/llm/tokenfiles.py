@@ -18,7 +18,6 @@ import struct
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recweave.llm.byteids import ByteIds
-from recweave.llm.vocabularies import shipped, vocabulary_path
+from recweave.llm.vocabularies import resident, shipped, vocabulary_path
 
 END_ID = 2
 LEVEL = 3
@@ -85,11 +84,6 @@ class TokenFile:
         return dict(zip(MANIFEST.names, (self.position, self.name, len(self.docs), self.ids, *ends), strict=True))
 
 
-@lru_cache(2)
-def _encoder(shared) -> ByteIds:
-    return ByteIds(shared.value)
-
-
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
     """Write the token ids of every row's text, each text followed by ``end_id``, in ascending order of doc_id.
 
@@ -101,7 +95,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str | None
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, rows = _encoder(shared), None, []
+        encoder, file, rows = resident(ByteIds, shared), None, []
         position = TaskContext.get().partitionId() << 32
         for docs in batches:
             for doc_id, text in zip(docs.column("doc_id").to_pylist(), docs.column("text"), strict=True):

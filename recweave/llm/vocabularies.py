@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Mapping
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -33,6 +32,27 @@ def shipped(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+_resident: dict = {}
+
+
+def resident(kind: Callable, *shared):
+    """``kind`` made from the contents of broadcast variables, kept by the worker process for its next tasks.
+
+    Workers outlive jobs, so only the last vocabulary asked for stays, with its word tables; those of earlier jobs would
+    take memory from the one at hand.
+    """
+    key = (kind, *shared)
+    if key not in _resident:
+        release()
+        _resident[key] = kind(*(s.value for s in shared))
+    return _resident[key]
+
+
+def release() -> None:
+    """Free what earlier jobs left in this worker process; for tasks that need the memory and no vocabulary."""
+    _resident.clear()
+
+
 class WordTable(dict):
     """Word -> value, computed on first use; ``lasting`` entries survive when the table is emptied."""
 
@@ -122,8 +142,3 @@ class SentenceCounts:
             first, *rest = text.split("\n")
             return (self.length(first) if first else 1) + sum(self.length("\n" + line) for line in rest)
         return sum(map(self.words.__getitem__, spaced.split(" ")))
-
-
-@lru_cache(4)
-def word_pieces(shared) -> WordPieces:
-    return WordPieces(shared.value)
