@@ -14,10 +14,11 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recweave.llm.components import components
+from recweave.llm.vocabularies import release
 from recweave.llm.wordbytes import LOWER, chunks, mix, range_hashes, word_spans
 from recweave.session import cut_lineage
 
@@ -30,6 +31,7 @@ LEAST_MATCHES = 160
 # Members of a list that one task compares with each other; longer lists are cut into blocks, compared two by two.
 BLOCK = 1024
 ROWS_PER_TASK = 4 * BLOCK
+SHINGLES_PER_BLOCK = 1_000_000
 # Bounds on the shingle sets and on the pairs that meet in one task to be confirmed.
 SET_BYTES_PER_TASK = 32_000_000
 PAIRS_PER_TASK = 1_000_000
@@ -79,19 +81,25 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def set_names(sets: list[np.ndarray]) -> list[pa.Array]:
+    """A 128-bit name of each shingle set, in two columns."""
+    names = np.array([(s.sum(), mix(s).sum()) for s in sets], dtype=np.uint64).reshape(-1, 2).view(np.int64)
+    return [pa.array(half) for half in names.T.copy()]
+
+
 def signatures(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a 128-bit name of the shingle set, its signature (``marks``) and the keys of its lists."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for docs in batches:
             sets = [s for _, data, offsets in chunks(docs.column("text"), CHUNK_BYTES) for s in shingle_sets(data, offsets)]
             size = np.array([len(s) for s in sets], dtype=np.int64)
             least = np.array([signature(s) for s in sets], dtype=np.uint32).reshape(-1, COORDINATES)
             marks = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
             keys = marks.view(np.uint32)[:, :LISTS] + (np.arange(LISTS) << 32)
-            names = np.array([(s.sum(), mix(s).sum()) for s in sets], dtype=np.uint64).reshape(-1, 2).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * LISTS, keys.astype(np.int64).ravel())
-            columns = [docs.column("doc_id"), pa.array(size), *map(pa.array, names.T.copy())]
+            columns = [docs.column("doc_id"), pa.array(size), *set_names(sets)]
             columns += [pa.array([m.tobytes() for m in marks], pa.binary()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "s0", "s1", "marks", "keys"])
 
@@ -99,18 +107,21 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def packed_sets(documents: DataFrame) -> DataFrame:
-    """id and the whole shingle set of every document, as sorted 64-bit hashes in one binary."""
+def packed_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """id, name (s0, s1) and whole shingle set, as sorted 64-bit hashes in one binary, of every different text of ``ids``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in batches:
             at = 0
             for _, data, offsets in chunks(docs.column("text"), CHUNK_BYTES):
-                sets = pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())
-                yield pa.RecordBatch.from_arrays([docs.column("id").slice(at, len(sets)), sets], names=["id", "shingles"])
+                sets = shingle_sets(data, offsets)
+                columns = [docs.column("id").slice(at, len(sets)), *set_names(sets), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "s0", "s1", "shingles"])
                 at += len(sets)
 
-    return documents.select("id", "text").mapInArrow(pack, "id long, shingles binary")
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
+    return texts.mapInArrow(pack, "id long, s0 long, s1 long, shingles binary").dropDuplicates(["id", "s0", "s1"])
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -120,28 +131,39 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return shared > 0 and 100 * shared >= LEAST_PERCENT * (len(both) - shared)
 
 
+class Groups:
+    """Ids joined so far within one task."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while (up := self.parent.get(x, x)) != x:
+            self.parent[x] = self.parent.get(up, up)
+            x = up
+        return x
+
+    def join(self, x: int, y: int) -> None:
+        self.parent[self.root(x)] = self.root(y)
+
+
+def link_table(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def links_of_cell(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     """The confirmed pairs of a cell that join what earlier ones left apart, those with most matches first."""
     texts: dict[int, set[bytes]] = {}
     for i, shingles in zip(sets["id"].to_pylist(), sets["shingles"].to_pylist(), strict=True):
         texts.setdefault(i, set()).add(shingles)
     arrays = {i: [np.frombuffer(t, dtype=np.uint64) for t in found] for i, found in texts.items()}
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = parent.get(up, up)
-            x = up
-        return x
-
-    out = []
+    groups, out = Groups(), []
     pairs = pairs.sort_by([("matches", "descending"), ("a", "ascending"), ("b", "ascending")])
     for a, b, of_a, of_b in zip(*(pairs[c].to_pylist() for c in ("a", "b", "of_a", "of_b")), strict=True):
-        one, other = root(of_a), root(of_b)
-        if one != other and any(similar(x, y) for x in arrays[a] for y in arrays[b]):
-            parent[one] = other
+        if groups.root(of_a) != groups.root(of_b) and any(similar(x, y) for x in arrays[a] for y in arrays[b]):
+            groups.join(of_a, of_b)
             out.append((a, b))
-    return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+    return link_table(out)
 
 
 def confirmed(pairs: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -152,26 +174,27 @@ def confirmed(pairs: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataF
     """
     pairs = cut_lineage(pairs)
     ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    total = ids.join(sizes, "id").agg(F.count(F.lit(1)).alias("ids"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("shingles")).first()
-    blocks = max(8, 16 * total["shingles"] // SET_BYTES_PER_TASK, isqrt(2 * pairs.count() // PAIRS_PER_TASK))
+    total = ids.join(sizes, "id").agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    blocks = max(8, 16 * total // SET_BYTES_PER_TASK, isqrt(2 * pairs.count() // PAIRS_PER_TASK))
     one, other = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("a", "b"))
     placed = pairs.withColumn("cell", F.least(one, other) * blocks + F.greatest(one, other))
-    wanted = F.broadcast(ids) if total["ids"] <= BROADCAST_IDS else ids
-    sets = packed_sets(documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi"))
+    sets = packed_sets(documents, ids)
     sets = placed.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id").select(F.col("cell").alias("at"), "id", "shingles")
     return cut_lineage(placed.groupBy("cell").cogroup(sets.groupBy("at")).applyInArrow(links_of_cell, "a long, b long"))
 
 
-def pairs_of_lists(rows: pa.Table) -> pa.Table:
-    """Pairs of list members from different components that match often enough, each in the first list they share."""
-    rows = rows.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
-    key, low, high, own, ids, of, size = (rows[c].to_numpy() for c in ("key", "low", "high", "own", "id", "of", "n_shingles"))
+def matching(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places and matches of the list members from different components that agree in enough coordinates.
+
+    A pair counts only in the first list that both share. ``rows`` are sorted by key, low and high.
+    """
+    key, low, high, own, of, size = (rows[c].to_numpy() for c in ("key", "low", "high", "own", "of", "n_shingles"))
     marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
     posted = marks.view(np.uint32)[:, :LISTS]
-    x, step, out = np.arange(len(ids)), 0, [np.empty((0, 5), dtype=np.int64)]
+    x, step = np.arange(len(key)), 0
     while len(x):
         step += 1
-        x = x[x < len(ids) - step]
+        x = x[x < len(key) - step]
         y = x + step
         x = x[(key[x] == key[y]) & (low[x] == low[y]) & (high[x] == high[y])]
         y = x + step
@@ -179,19 +202,55 @@ def pairs_of_lists(rows: pa.Table) -> pa.Table:
         a = x[near & (of[x] != of[y]) & ((own[x] != own[y]) | (low[x] == high[x]))]
         a = a[np.argmax(posted[a] == posted[a + step], axis=1) == key[a] >> 32]
         matches = np.count_nonzero(marks[a] == marks[a + step], axis=1)
-        a, matches = a[matches >= LEAST_MATCHES], matches[matches >= LEAST_MATCHES]
-        out.append(np.stack([ids[a], ids[a + step], of[a], of[a + step], matches], axis=1))
-    return pa.table(dict(zip(("a", "b", "of_a", "of_b", "matches"), np.concatenate(out).T.copy(), strict=True)))
+        yield a[matches >= LEAST_MATCHES], a[matches >= LEAST_MATCHES] + step, matches[matches >= LEAST_MATCHES]
+
+
+def members_that_match(rows: pa.Table) -> pa.Table:
+    """The list members that match another one; only these are compared on their whole sets."""
+    rows = rows.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
+    met = np.zeros(len(rows), dtype=bool)
+    for a, b, _ in matching(rows):
+        met[a] = met[b] = True
+    return rows.filter(pa.array(met))
+
+
+def links_of_lists(rows: pa.Table) -> pa.Table:
+    """Confirmed links between list members that join all that their similar pairs join, best matches first."""
+    rows = rows.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
+    ids, of = rows["id"].to_pylist(), rows["of"].to_pylist()
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows["shingles"]]
+    found = [np.empty((3, 0), dtype=np.int64), *(np.stack(m) for m in matching(rows))]
+    a, b, matches = np.concatenate(found, axis=1)
+    groups, out = Groups(), []
+    for i in np.lexsort((b, a, -matches)):
+        x, y = a[i], b[i]
+        if groups.root(of[x]) != groups.root(of[y]) and similar(sets[x], sets[y]):
+            groups.join(of[x], of[y])
+            out.append((ids[x], ids[y]))
+    return link_table(out)
+
+
+def links_within(member: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar members of each list across components.
+
+    ``member`` has key, id, of (the component known so far), the name of the member's set, n_shingles and marks.
+    Lists are cut into blocks by rows and by shingles, and each two blocks meet in one task. The task that finds a
+    pair also confirms it, so only links leave it, at most one fewer than it has members.
+    """
+    held = member.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_shingles").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("rows") / BLOCK, F.col("shingles") / SHINGLES_PER_BLOCK))
+    member = member.join(held.select("key", blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    member = member.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    member = cut_lineage(member.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks"))
 
+    def task(tasks: int) -> Column:
+        return F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks)).alias("task")
 
-def candidates(member: DataFrame) -> DataFrame:
-    """Pairs to confirm among list members (key, size, id, of, n_shingles, marks), compared in blocks."""
-    blocks = F.ceil(F.col("size") / BLOCK)
-    member = member.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    member = cut_lineage(member.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "size"))
-    tasks = 1 + member.count() // ROWS_PER_TASK
-    task = F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks)).alias("task")
-    return member.groupBy(task).applyInArrow(pairs_of_lists, "a long, b long, of_a long, of_b long, matches long")
+    met = cut_lineage(member.groupBy(task(1 + member.count() // ROWS_PER_TASK)).applyInArrow(members_that_match, member.schema))
+    total = met.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    # Rows that share an id can have different sets; each is a member of its own.
+    rows = met.join(packed_sets(documents, cut_lineage(met.select("id").distinct())), ["id", "s0", "s1"])
+    return cut_lineage(rows.groupBy(task(1 + total // SHINGLES_PER_BLOCK)).applyInArrow(links_of_lists, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -209,9 +268,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = cut_lineage(signatures(documents))
     classes = signed.where("n_shingles > 0").groupBy("s0", "s1").agg(F.min("doc_id").alias("id"))
     sets = signed.where("n_shingles > 0").join(classes, ["s0", "s1"]).where("doc_id = id").dropDuplicates(["s0", "s1"])
-    posted = sets.select("id", F.explode("keys").alias("key"))
+    posted = sets.select("id", "s0", "s1", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    lists = cut_lineage(posted.join(shared, "key"))
+    lists = cut_lineage(posted.join(shared.select("key"), "key"))
     sizes = sets.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
 
     hubs = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id")).alias("hub")).select("key", F.col("hub.id").alias("b"))
@@ -219,10 +278,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hub = met.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("matches", "b")).alias("hub"))
     links = confirmed(hub.select("a", "hub.b", F.col("a").alias("of_a"), F.col("hub.b").alias("of_b"), "hub.matches"), sizes, documents)
 
-    member = lists.join(components(links), "id", "left").select("key", "size", "id", F.coalesce("component", "id").alias("of"))
+    member = lists.join(components(links), "id", "left").select("key", "id", "s0", "s1", F.coalesce("component", "id").alias("of"))
     several = member.groupBy("key").agg(F.min("of").alias("least"), F.max("of").alias("most")).where("least < most")
-    member = member.join(several.select("key"), "key", "left_semi").join(sets.select("id", "n_shingles", "marks"), "id")
-    grouped = components(links.union(confirmed(candidates(member), sizes, documents)))
+    member = member.join(several.select("key"), "key", "left_semi").join(sets.select("id", "s0", "s1", "n_shingles", "marks"), ["id", "s0", "s1"])
+    grouped = components(links.union(links_within(member, documents)))
 
     named = classes.join(grouped, "id", "left").select("s0", "s1", F.coalesce("component", "id").alias("component_id"))
     named = signed.drop("marks", "keys").join(named, ["s0", "s1"], "left")
