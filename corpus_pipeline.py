@@ -7,6 +7,7 @@ so a lost executor costs no more than the stage at hand.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,40 @@ from recweave.llm.templates import contaminated
 from recweave.session import new_run_dir
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``; those without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def named(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that names each row by a 64-bit hash of its id, text and language, and the column's name.
+
+    Verdicts are found and applied by this name, so a row without an id is judged like any other, and rows that share an
+    id are judged one by one. Equal rows have one name.
+    """
+    name = "row_name"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64("doc_id", "text", "lang")), name
+
+
+def without(docs: DataFrame, failed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that are not among those that ``failed`` returns; it gets the row names as doc_id."""
+    rows, name = named(docs)
+    found = failed(rows.withColumn("doc_id", F.col(name))).select(F.col("doc_id").alias(name)).distinct()
+    return rows.join(found, name, "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that fail the quality rules go."""
-    return without(docs, judged(docs).where("not kept"))
+    return without(docs, lambda rows: judged(rows).where("not kept"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Of each group of near duplicates, the document with the smallest id stays; one without an id only if none has one.
+
+    Repeated rows are copies too, and one of them stays.
+    """
+    rows, name = named(docs)
+    groups = near_duplicates(rows.select(F.col(name).alias("doc_id"), "text")).select(F.col("doc_id").alias(name), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", name))[name]
+    kept = rows.select("doc_id", name).join(groups.distinct(), name).groupBy("component_id").agg(first.alias(name))
+    return rows.join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +70,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    return without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return without(docs, lambda rows: contaminated(rows, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
