@@ -90,6 +90,26 @@ def test_item_knn_fixture(spark):
     assert math.isclose(s, 3.866576, abs_tol=1e-6)
 
 
+def test_item_neighbours_leave_their_task_as_short_lists(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(u, int(i) * 3, float(rng.integers(1, 6))) for u in range(25) for i in rng.choice(30, size=int(rng.integers(1, 12)), replace=False)]
+    kept, cut = [], similarity.cut_lineage
+    monkeypatch.setattr(similarity, "cut_lineage", lambda df: kept.append((df, cut(df))) or kept[-1][1])
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    got = {(r["movie_id"], r["rank"]): (r["nbr_id"], r["distance"]) for r in similarity.item_cosine_neighbors(train, 4, chunk_items=7).collect()}
+    # No shuffle of item pairs after the task that sums them up.
+    plan, lists = kept[-1]
+    assert plan._jdf.queryExecution().analyzed().toString().startswith("MapInArrow")
+    assert max(r["count"] for r in lists.groupBy("i").count().collect()) <= 4
+    table = pd.DataFrame(rows, columns=["u", "i", "r"]).pivot(index="u", columns="i", values="r").fillna(0)
+    unit = table.to_numpy() / np.linalg.norm(table.to_numpy(), axis=0)
+    distance, ids = 1 - unit.T @ unit, table.columns.to_numpy()
+    for at, i in enumerate(ids):
+        order = [j for j in np.lexsort((ids, np.round(distance[at], 12))) if j != at][:4]
+        for rank, j in enumerate(order, 1):
+            assert got[i, rank][0] == ids[j] and math.isclose(got[i, rank][1], distance[at, j], abs_tol=1e-9)
+
+
 @pytest.mark.parametrize("chunk_items", [3, 7, 10_000])
 def test_item_dot_products_split_hot_user(spark, chunk_items):
     # One viewer rates 40 of 45 items (a third of all rows and more); others rate a few; one rates a single item.
