@@ -32,6 +32,15 @@ MOST_CENTRES = 1024
 SAMPLED_PER_CENTRE = 8
 ROUNDS = 6
 PROBES = 3
+# Vectors compared with all centres at once in a task.
+ROWS_AT_ONCE = 1000
+
+
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, at most ``ROWS_AT_ONCE`` together."""
+    for rows in batches:
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            yield rows.iloc[start:start + ROWS_AT_ONCE]
 
 
 def unit_vectors(df: DataFrame, vec: str = "features") -> DataFrame:
@@ -69,11 +78,10 @@ class CentroidIndex:
         centres = spread_centres(np.stack(sample.to_numpy()), n)
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                if len(rows):
-                    cos = np.stack(rows["_v"].to_numpy()) @ centres.T
-                    near = np.argsort(-cos, axis=1, kind="stable")[:, :probes]
-                    yield rows.assign(_list=near[:, 0], _cos=cos[np.arange(len(rows)), near[:, 0]], _near=list(near))
+            for rows in slices(batches):
+                cos = np.stack(rows["_v"].to_numpy()) @ centres.T
+                near = np.argsort(-cos, axis=1, kind="stable")[:, :probes]
+                yield rows.assign(_list=near[:, 0], _cos=cos[np.arange(len(rows)), near[:, 0]], _near=list(near))
 
         id_type = vectors.schema["_id"].dataType.simpleString()
         schema = f"_id {id_type}, _v array<double>, _list int, _cos double, _near array<int>"
@@ -91,20 +99,21 @@ class CentroidIndex:
             radius[row["_list"]] = np.arccos(np.clip(row["cos"], -1, 1))
 
         def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in batches:
-                if not len(rows):
-                    continue
+            for rows in slices(batches):
                 angle = np.arccos(np.clip(np.stack(rows["_v"].to_numpy()) @ centres.T, -1, 1))
                 # Small angles are only known to about 1e-8.
                 best = np.cos(np.maximum(0, angle - radius - 4e-8))
                 open_lists = (best >= rows["_least"].to_numpy()[:, None] - 10.0 ** (1 - TIE_DECIMALS)) & (radius >= 0)
                 np.put_along_axis(open_lists, np.stack(rows["_near"].to_numpy()), False, axis=1)
-                row, which = np.nonzero(open_lists)
-                yield rows[["_id", "_v"]].iloc[row].assign(_list=which)
+                # A vector leaves once with the numbers of its lists; copies for each list are made outside Python.
+                some = open_lists.any(axis=1)
+                if some.any():
+                    yield rows.loc[some, ["_id", "_v"]].assign(_lists=[np.flatnonzero(x) for x in open_lists[some]])
 
         known = self.members.join(least, "_id", "left").withColumn("_least", F.coalesce("_least", F.lit(-2.0)))
         id_type = self.members.schema["_id"].dataType.simpleString()
-        return known.select("_id", "_v", "_near", "_least").mapInPandas(visit, f"_id {id_type}, _v array<double>, _list int")
+        visits = known.select("_id", "_v", "_near", "_least").mapInPandas(visit, f"_id {id_type}, _v array<double>, _lists array<int>")
+        return visits.select("_id", "_v", F.explode("_lists").alias("_list"))
 
     def compare(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
         """The k most similar members of each list for each of its visitors: _id, nbr_id, sim.

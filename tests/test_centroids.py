@@ -51,6 +51,15 @@ def test_exact_neighbours_skip_most_lists(spark, rows):
     assert pairs < 0.35 * len(rows) ** 2
 
 
+def test_vectors_leave_python_once_for_all_their_lists(spark, rows):
+    df = spark.createDataFrame(rows, "_id long, _v array<double>")
+    index = CentroidIndex.of(unit_vectors(df, "_v").where(F.exists("_v", lambda x: x != 0)))
+    visits = index.further_visits(index.members.select("_id", F.lit(-1.0).alias("_least")))
+    # Every list is open here, so most vectors visit several; their copies are made by Spark's explode.
+    assert visits.groupBy("_id").count().agg(F.max("count")).first()[0] > 5
+    assert "Generate explode(_lists" in visits._jdf.queryExecution().analyzed().toString()
+
+
 def test_small_and_empty_inputs(spark):
     schema = "id string, features array<double>"
     assert nearest_neighbors(spark.createDataFrame([], schema), "id").count() == 0
