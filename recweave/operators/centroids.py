@@ -1,11 +1,15 @@
 """Nearest neighbours by cosine through an index of centres, exact or approximate.
 
 Vectors are listed under the nearest of about sqrt(n) centres. Every vector is first compared with the vectors of its
-few nearest lists, which finds most neighbours. For exact results the similarity of the k-th one then serves as a
+few nearest lists, which finds most neighbours. For exact results the similarity of the last one then serves as a
 bound: by the triangle inequality of angles, a list can only hold something better if the angle to its centre is at
 most the angle of that neighbour plus the radius of the list. All other lists are skipped whole.
 
-Zero vectors have cosine 0 with everything. They stand in no list; only those with the smallest ids can enter a result.
+Lists that lie near each other form a parcel, which one task holds in memory. A vector is sent once to a parcel, however
+many of its lists it visits, and only neighbours that can still count leave the task.
+
+Equal vectors have the same neighbours, so they are looked up once. Zero vectors have cosine 0 with everything. They
+stand in no list; only those with the smallest ids can enter a result.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recweave.functions.columns import dot
@@ -32,8 +38,18 @@ MOST_CENTRES = 1024
 SAMPLED_PER_CENTRE = 8
 ROUNDS = 6
 PROBES = 3
-# Vectors compared with all centres at once in a task.
+# Vectors compared with all centres, or with a list, at once in a task.
 ROWS_AT_ONCE = 1000
+# Bounds on a parcel: its vectors and their entries (8 bytes each).
+ROWS_PER_PARCEL = 1 << 15
+VALUES_PER_PARCEL = 1 << 22
+# The visitors of a parcel are shared out to tasks, in shares of up to so many times its size.
+VISITORS_PER_MEMBER = 4
+LEAST_VISITORS = 1024
+USUAL_TASKS = 32
+# Small angles are only known to about 1e-8.
+ANGLE_ERROR = 4e-8
+TOLERANCE = 10.0 ** (1 - TIE_DECIMALS)
 
 
 def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,8 +61,10 @@ def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def unit_vectors(df: DataFrame, vec: str = "features") -> DataFrame:
     """Replace a vector by itself over its norm; zero vectors stay zero (cosine 0 with all)."""
-    norm = F.sqrt(dot(vec, vec))
-    return df.withColumn(vec, F.when(norm > 0, F.transform(vec, lambda x: x / norm)).otherwise(F.transform(vec, lambda x: x * 0.0)))
+    # The norm is a column of its own: within the function for an entry, it would be worked out for every entry.
+    norm = F.col("_norm")
+    scaled = F.when(norm > 0, F.transform(vec, lambda x: x / norm)).otherwise(F.transform(vec, lambda x: x * 0.0))
+    return df.withColumn("_norm", F.sqrt(dot(vec, vec))).withColumn(vec, scaled).drop("_norm")
 
 
 def spread_centres(sample: np.ndarray, n: int) -> np.ndarray:
@@ -61,12 +79,89 @@ def spread_centres(sample: np.ndarray, n: int) -> np.ndarray:
     return centres
 
 
+def by_place(centres: np.ndarray) -> np.ndarray:
+    """The centres in an order that keeps near ones together: halves along the direction of widest spread, and so on."""
+    if len(centres) < 3:
+        return centres
+    order = np.argsort(centres[:, np.argmax(centres.var(axis=0))], kind="stable")
+    half = len(order) // 2
+    return np.concatenate([by_place(centres[order[:half]]), by_place(centres[order[half:]])])
+
+
+def reach(vectors: np.ndarray, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """The highest cosine that each vector can have with a member of each list."""
+    angle = np.arccos(np.clip(vectors @ centres.T, -1, 1))
+    return np.cos(np.maximum(0, angle - radius - ANGLE_ERROR))
+
+
+def matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+class Parcel:
+    """The members (_id, _v, _list) that a task holds, searched list by list."""
+
+    def __init__(self, members: pa.Table, centres: np.ndarray) -> None:
+        members = members.sort_by("_id").combine_chunks()
+        lists = members["_list"].to_numpy()
+        vectors = matrix(members["_v"].combine_chunks())
+        self.ids, self.lists = members["_id"], np.unique(lists)
+        # Members are known by their place in the order of ids, which settles ties.
+        self.places = [np.flatnonzero(lists == x) for x in self.lists]
+        self.vectors = [vectors[at] for at in self.places]
+        self.centres = centres[self.lists]
+        self.radius = np.array([np.arccos(np.clip((v @ c).min(), -1, 1)) for v, c in zip(self.vectors, self.centres, strict=True)])
+
+    def nearest(self, visitors: np.ndarray, least: np.ndarray, near: np.ndarray, k: int, first: bool) -> tuple[np.ndarray, ...]:
+        """Row of the visitor, place of the member and cosine of the k most similar members that reach ``least``.
+
+        The first time, a visitor is compared with its ``near`` lists; later with all others that can hold a neighbour.
+        """
+        least, limit = least.copy(), reach(visitors, self.centres, self.radius)
+        limit[(near[:, :, None] == self.lists).any(axis=1) != first] = -np.inf
+        best = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))
+        settled = 0
+        for at in range(len(self.lists)):
+            rows = np.flatnonzero(limit[:, at] >= np.maximum(least, -2) - TOLERANCE)
+            if not len(rows):
+                continue
+            cos = visitors[rows] @ self.vectors[at].T
+            close = cos >= (least[rows] - TOLERANCE)[:, None]
+            many = np.flatnonzero(np.count_nonzero(close, axis=1) > k)
+            if len(many):
+                kth = np.partition(cos[many], -k, axis=1)[:, -k]
+                close[many] &= cos[many] >= (kth - TOLERANCE)[:, None]
+            row, member = np.nonzero(close)
+            best = tuple(np.concatenate(x) for x in zip(best, (rows[row], self.places[at][member], cos[row, member]), strict=True))
+            if len(best[0]) > settled + len(visitors) * k // 4:
+                best = self._first(best, least, k)
+                settled = len(best[0])
+        return self._first(best, least, k)
+
+    @staticmethod
+    def _first(found: tuple[np.ndarray, ...], least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The k best of each row; ``least`` rises to the last of them."""
+        row, member, cos = found
+        key = np.round(cos, TIE_DECIMALS)
+        order = np.lexsort((member, -key, row))
+        nth = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+        last = order[nth == k - 1]
+        least[row[last]] = np.maximum(least[row[last]], key[last])
+        order = order[nth < k]
+        return row[order], member[order], cos[order]
+
+
 @dataclass
 class CentroidIndex:
-    """``members`` (_id, _v, _list, _cos, _near): listed vectors, their cosine to the centre and their nearest lists."""
+    """``members`` (_id, _v, _list, _cos, _near): listed vectors, their cosine to the centre and their nearest lists.
+
+    ``sizes`` and ``radius`` have the number of vectors in each list and their widest angle to the centre, -1 without any.
+    """
 
     members: DataFrame
     centres: np.ndarray
+    sizes: np.ndarray
+    radius: np.ndarray
 
     @classmethod
     def of(cls, vectors: DataFrame, probes: int = PROBES) -> CentroidIndex | None:
@@ -75,7 +170,7 @@ class CentroidIndex:
         if not n:
             return None
         sample = vectors.orderBy(F.xxhash64("_id"), "_id").limit(n * SAMPLED_PER_CENTRE).select("_v").toPandas()["_v"]
-        centres = spread_centres(np.stack(sample.to_numpy()), n)
+        centres = by_place(spread_centres(np.stack(sample.to_numpy()), n))
 
         def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in slices(batches):
@@ -85,7 +180,11 @@ class CentroidIndex:
 
         id_type = vectors.schema["_id"].dataType.simpleString()
         schema = f"_id {id_type}, _v array<double>, _list int, _cos double, _near array<int>"
-        return cls(cut_lineage(vectors.select("_id", "_v").mapInPandas(assign, schema)), centres)
+        members = cut_lineage(vectors.select("_id", "_v").mapInPandas(assign, schema))
+        sizes, radius = np.zeros(len(centres), dtype=np.int64), np.full(len(centres), -1.0)
+        for row in members.groupBy("_list").agg(F.count(F.lit(1)).alias("n"), F.min("_cos").alias("cos")).collect():
+            sizes[row["_list"]], radius[row["_list"]] = row["n"], np.arccos(np.clip(row["cos"], -1, 1))
+        return cls(members, centres, sizes, radius)
 
     def first_visits(self) -> DataFrame:
         """Each vector with its nearest lists, as (_id, _v, _list)."""
@@ -93,62 +192,84 @@ class CentroidIndex:
 
     def further_visits(self, least: DataFrame) -> DataFrame:
         """Each vector with the other lists that can hold one more similar than ``least`` (_id, _least)."""
-        centres = self.centres
-        radius = np.full(len(centres), -1.0)
-        for row in self.members.groupBy("_list").agg(F.min("_cos").alias("cos")).collect():
-            radius[row["_list"]] = np.arccos(np.clip(row["cos"], -1, 1))
+        return self.open_lists(least).select("_id", "_v", F.explode("_lists").alias("_list"))
+
+    def open_lists(self, least: DataFrame) -> DataFrame:
+        """The vectors that have further visits, each once, with all their lists (``_lists``)."""
+        centres, radius = self.centres, self.radius
 
         def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in slices(batches):
-                angle = np.arccos(np.clip(np.stack(rows["_v"].to_numpy()) @ centres.T, -1, 1))
-                # Small angles are only known to about 1e-8.
-                best = np.cos(np.maximum(0, angle - radius - 4e-8))
-                open_lists = (best >= rows["_least"].to_numpy()[:, None] - 10.0 ** (1 - TIE_DECIMALS)) & (radius >= 0)
-                np.put_along_axis(open_lists, np.stack(rows["_near"].to_numpy()), False, axis=1)
-                # A vector leaves once with the numbers of its lists; copies for each list are made outside Python.
-                some = open_lists.any(axis=1)
+                best = reach(np.stack(rows["_v"].to_numpy()), centres, radius)
+                lists = (best >= rows["_least"].to_numpy()[:, None] - TOLERANCE) & (radius >= 0)
+                np.put_along_axis(lists, np.stack(rows["_near"].to_numpy()), False, axis=1)
+                some = lists.any(axis=1)
                 if some.any():
-                    yield rows.loc[some, ["_id", "_v"]].assign(_lists=[np.flatnonzero(x) for x in open_lists[some]])
+                    yield rows[some].assign(_lists=[np.flatnonzero(x) for x in lists[some]])
 
         known = self.members.join(least, "_id", "left").withColumn("_least", F.coalesce("_least", F.lit(-2.0)))
+        columns = known.select("_id", "_v", "_list", "_near", "_least")
         id_type = self.members.schema["_id"].dataType.simpleString()
-        visits = known.select("_id", "_v", "_near", "_least").mapInPandas(visit, f"_id {id_type}, _v array<double>, _lists array<int>")
-        return visits.select("_id", "_v", F.explode("_lists").alias("_list"))
-
-    def compare(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
-        """The k most similar members of each list for each of its visitors: _id, nbr_id, sim.
-
-        Long lists and many visitors are cut into blocks; a task multiplies one block of each.
+        return columns.mapInPandas(visit, f"_id {id_type}, _v array<double>, _list int, _near array<int>, _least double, _lists array<int>")
+
+    def parcels(self, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The parcel of each list, and into how many parts each parcel is cut; only one with a single list can have several."""
+        most = max(1, min(block_rows, VALUES_PER_PARCEL // self.centres.shape[1]))
+        parcel, held = np.zeros(len(self.sizes), dtype=np.int64), [0]
+        for at, size in enumerate(self.sizes.tolist()):
+            if held[-1] and held[-1] + size > most:
+                held.append(0)
+            held[-1] += size
+            parcel[at] = len(held) - 1
+        return parcel, -(-np.maximum(held, 1) // most)
+
+    def compare(self, visits: DataFrame, k: int, block_rows: int, first: bool) -> DataFrame:
+        """The k most similar members of the lists that each vector visits, itself included: _id, nbr_id, sim.
+
+        ``visits`` has _id, _v, _list, _near, _least and _lists: the nearest lists the first time, others later.
+        Neighbours below ``_least`` are left out.
         """
-        def blocked(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-            return rows, rows.groupBy("_list").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
-
-        (visits, visitor_blocks), (members, member_blocks) = blocked(visits, "_vb"), blocked(self.members, "_mb")
-        blocks = visitor_blocks.join(member_blocks, "_list")
-
-        def dealt(rows: DataFrame, own: str, other: str, visitor: bool) -> DataFrame:
-            own_block = F.pmod(F.xxhash64("_id"), F.col(own)).cast("int")
-            meets = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-            order = (own_block.alias("_v_at"), meets.alias("_m_at")) if visitor else (meets.alias("_v_at"), own_block.alias("_m_at"))
-            return rows.join(blocks, "_list").select("_list", *order, "_id", "_v", F.lit(visitor).alias("_visitor"))
-
-        def best(rows: pd.DataFrame) -> pd.DataFrame:
-            visitors, listed = rows[rows["_visitor"]], rows[~rows["_visitor"]].sort_values("_id")
-            if not len(visitors) or not len(listed):
-                return pd.DataFrame({"_id": rows["_id"][:0], "nbr_id": rows["_id"][:0], "sim": np.zeros(0)})
-            sim = np.stack(visitors["_v"].to_numpy()) @ np.stack(listed["_v"].to_numpy()).T
-            key = np.round(sim, TIE_DECIMALS)
-            key[visitors["_id"].to_numpy()[:, None] == listed["_id"].to_numpy()[None, :]] = -np.inf
-            top = np.argsort(-key, axis=1, kind="stable")[:, :k]
-            row = np.repeat(np.arange(len(visitors)), top.shape[1])
-            top = top.ravel()
-            kept = np.isfinite(key[row, top])
-            row, top = row[kept], top[kept]
-            return pd.DataFrame({"_id": visitors["_id"].to_numpy()[row], "nbr_id": listed["_id"].to_numpy()[top], "sim": sim[row, top]})
+        spark, centres = visits.sparkSession, self.centres
+        parcel, parts = self.parcels(block_rows)
+        of_list = F.array(*[F.lit(int(x)) for x in parcel])
+        visits = visits.withColumn("_parcel", F.explode(F.array_distinct(F.transform("_lists", lambda x: F.get(of_list, x)))))
+        visitors = np.zeros(len(parts), dtype=np.int64)
+        for row in visits.groupBy("_parcel").count().collect():
+            visitors[row["_parcel"]] = row["count"]
+        share = min(VISITORS_PER_MEMBER * block_rows, max(LEAST_VISITORS, int(visitors.sum()) // USUAL_TASKS))
+        shares = -(-visitors // share)
+        tasks = np.concatenate([[0], np.cumsum(parts * shares)])
+        plan = F.broadcast(spark.createDataFrame([tuple(map(int, x)) for x in zip(range(len(parts)), parts, shares, tasks[:-1], strict=True)],
+                                                 "_parcel int, _parts int, _shares int, _first int").where("_shares > 0"))
+
+        def dealt(rows: DataFrame, own: str, others: str, task: Column, least: Column) -> DataFrame:
+            mine, other = F.pmod(F.xxhash64("_id"), F.col(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.col(others) - 1))
+            rows = rows.join(plan, "_parcel").withColumn("_own", mine).withColumn("_other", other)
+            return rows.select((F.col("_first") + task).alias("_task"), "_id", "_v", "_list", "_near", least.alias("_least"))
+
+        own, other = F.col("_own"), F.col("_other")
+        members = self.members.withColumn("_parcel", F.get(of_list, F.col("_list")))
+        members = dealt(members, "_parts", "_shares", own * F.col("_shares") + other, F.lit(None).cast("double"))
+        guests = dealt(visits, "_shares", "_parts", other * F.col("_shares") + own, F.col("_least"))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, found = [], None
+            for batch in batches:
+                n = batch["_least"].null_count
+                if n:
+                    held.append(batch.slice(0, n).select(["_id", "_v", "_list"]))
+                for start in range(n, batch.num_rows, ROWS_AT_ONCE):
+                    if found is None:
+                        found, held = Parcel(pa.Table.from_batches(held), centres), []
+                    rows = batch.slice(start, ROWS_AT_ONCE)
+                    row, member, cos = found.nearest(matrix(rows["_v"]), rows["_least"].to_numpy(), matrix(rows["_near"]), k, first)
+                    nbr = pc.take(found.ids, pa.array(member)).combine_chunks()
+                    yield pa.RecordBatch.from_arrays([pc.take(rows["_id"], pa.array(row)), nbr, pa.array(cos)], names=["_id", "nbr_id", "sim"])
 
         id_type = self.members.schema["_id"].dataType.simpleString()
-        frame = dealt(visits, "_vb", "_mb", True).union(dealt(members, "_mb", "_vb", False))
-        return frame.groupBy("_list", "_v_at", "_m_at").applyInPandas(best, f"_id {id_type}, nbr_id {id_type}, sim double")
+        # Members (without a bound) come before visitors, and visitors of the same list together.
+        rows = members.union(guests).repartitionById(max(1, int(tasks[-1])), F.col("_task")).sortWithinPartitions(F.col("_least").isNotNull(), "_list")
+        return rows.mapInArrow(search, f"_id {id_type}, nbr_id {id_type}, sim double")
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
@@ -157,9 +278,23 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def nearest_different(vectors: DataFrame, k: int, exact: bool, block_rows: int, probes: int) -> DataFrame | None:
+    """The k most similar of different unit vectors (_id, _v) to each, itself included: _id, nbr_id, sim."""
+    index = CentroidIndex.of(vectors, probes)
+    if index is None:
+        return None
+    first = index.members.select("_id", "_v", "_list", "_near", F.lit(-2.0).alias("_least"), F.col("_near").alias("_lists"))
+    near = ranked(index.compare(first, k, block_rows, first=True), k)
+    if exact:
+        near = cut_lineage(near)
+        least = near.where(F.col("rank") == k).select("_id", F.col("sim").alias("_least"))
+        near = ranked(near.drop("rank").union(index.compare(cut_lineage(index.open_lists(least)), k, block_rows, first=False)), k)
+    return near.drop("rank")
+
+
 def nearest_neighbors(
     vectors: DataFrame, id_col: str, k: int = 10, vec: str = "features", exact: bool = True,
-    candidates: DataFrame | None = None, block_rows: int = 1024, probes: int = PROBES,
+    candidates: DataFrame | None = None, block_rows: int = ROWS_PER_PARCEL, probes: int = PROBES,
 ) -> DataFrame:
     """The k other rows with the highest cosine for each row: ``id_col``, rank, nbr_id, sim (ties by smaller id).
 
@@ -169,19 +304,29 @@ def nearest_neighbors(
     v = vectors.select(F.col(id_col).alias("_id"), F.col(vec).cast("array<double>").alias("_v"))
     if candidates is not None:
         v = v.join(candidates.select(F.col(id_col).alias("_id")).distinct(), "_id", "left_semi")
-    v = cut_lineage(unit_vectors(v, "_v").withColumn("_zero", dot("_v", "_v") == 0))
-    zeros = v.where("_zero").select("_id")
-    near_id = F.col("_id").alias("nbr_id")
-    # Every neighbour of a zero vector is as good as any other, so it gets the first ids.
-    found = zeros.crossJoin(v.orderBy("_id").limit(k + 1).select(near_id)).where("_id <> nbr_id").withColumn("sim", F.lit(0.0))
-    index = CentroidIndex.of(v.where("not _zero"), probes)
-    if index is not None:
-        near = cut_lineage(ranked(index.compare(index.first_visits(), k, block_rows), k))
-        if exact:
-            further = index.compare(index.further_visits(near.where(F.col("rank") == k).select("_id", F.col("sim").alias("_least"))), k, block_rows)
-            near = ranked(near.drop("rank").union(further), k)
-        # A zero vector can only enter a list that is short or holds nothing above 0.
-        full = near.where((F.col("rank") == k) & (F.col("sim") > 0)).select("_id")
-        rest = index.members.select("_id").join(full, "_id", "left_anti")
-        found = found.union(near.drop("rank")).union(rest.crossJoin(zeros.orderBy("_id").limit(k).select(near_id)).withColumn("sim", F.lit(0.0)))
-    return ranked(found, k).select(F.col("_id").alias(id_col), F.col("rank").cast("int"), "nbr_id", "sim")
+    # Copies of a vector are named by their smallest id.
+    copies = Window.partitionBy("_v").orderBy("_id")
+    v = unit_vectors(v, "_v").select("_id", "_v", F.first("_id").over(copies).alias("_same"), F.row_number().over(copies).alias("_copy"))
+    v = cut_lineage(v.withColumn("_zero", dot("_v", "_v") == 0))
+
+    def entry(nbr: str, sim: Column) -> Column:
+        return F.struct((F.lit(0.0) - F.round(sim, TIE_DECIMALS)).alias("far"), F.col(nbr).alias("nbr_id"), sim.alias("sim"))
+
+    def first_ids(rows: DataFrame, name: str) -> DataFrame:
+        return rows.orderBy("_id").limit(k + 1).agg(F.collect_list(entry("_id", F.lit(0.0))).alias(name))
+
+    # A vector is among its own neighbours until the end, so one more is kept.
+    zeros = v.where("_zero")
+    lists = zeros.where("_copy = 1").select("_same").crossJoin(F.broadcast(first_ids(v, "near")))
+    found = nearest_different(v.where("not _zero and _copy = 1").select("_id", "_v"), k + 1, exact, block_rows, probes)
+    if found is not None:
+        several = v.where(F.col("_copy") <= k + 1).groupBy(F.col("_same").alias("nbr_id")).agg(F.collect_list("_id").alias("_ids")).where("size(_ids) > 1")
+        each = found.join(several, "nbr_id", "left").select("_id", "sim", F.explode(F.coalesce("_ids", F.array("nbr_id"))).alias("nbr_id"))
+        near = each.groupBy(F.col("_id").alias("_same")).agg(F.collect_list(entry("nbr_id", F.col("sim"))).alias("near"))
+        # A zero vector only gets into a list that is short or holds nothing above 0.
+        near = near.crossJoin(F.broadcast(first_ids(zeros, "_zeros"))).select("_same", F.slice(F.array_sort(F.concat("near", "_zeros")), 1, k + 1).alias("near"))
+        lists = lists.union(near)
+    others = F.slice(F.filter("near", lambda x: x["nbr_id"] != F.col("_id")), 1, k)
+    return v.select("_id", "_same").join(lists, "_same").select("_id", F.posexplode(others).alias("_at", "_near")).select(
+        F.col("_id").alias(id_col), (F.col("_at") + 1).alias("rank"), "_near.nbr_id", "_near.sim"
+    )

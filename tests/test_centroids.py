@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recweave.operators.centroids import CentroidIndex, nearest_neighbors, unit_vectors
+from recweave.operators.centroids import ROWS_PER_PARCEL, CentroidIndex, nearest_neighbors, unit_vectors
 from recweave.operators.features import business_feature_vectors
 from tests.conftest import data_dir
 
@@ -60,6 +60,18 @@ def test_vectors_leave_python_once_for_all_their_lists(spark, rows):
     assert "Generate explode(_lists" in visits._jdf.queryExecution().analyzed().toString()
 
 
+def test_a_vector_is_sent_once_to_all_the_lists_of_a_task(spark, rows):
+    df = spark.createDataFrame(rows, "_id long, _v array<double>")
+    index = CentroidIndex.of(unit_vectors(df, "_v").where(F.exists("_v", lambda x: x != 0)))
+    # All lists fit into one task; smaller bounds cut them at their ends, and a list above the bound into parts.
+    assert set(index.parcels(ROWS_PER_PARCEL)[0]) == {0}
+    parcel, parts = index.parcels(40)
+    held = np.bincount(parcel, index.sizes)
+    assert len(held) > 5 and (held <= 40 * parts).all() and parts.max() > 1
+    visits = index.open_lists(index.members.select("_id", F.lit(-1.0).alias("_least")))
+    assert visits.count() == visits.select("_id").distinct().count()
+
+
 def test_small_and_empty_inputs(spark):
     schema = "id string, features array<double>"
     assert nearest_neighbors(spark.createDataFrame([], schema), "id").count() == 0
