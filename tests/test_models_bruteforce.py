@@ -110,6 +110,24 @@ def test_item_neighbours_leave_their_task_as_short_lists(spark, monkeypatch):
             assert got[i, rank][0] == ids[j] and math.isclose(got[i, rank][1], distance[at, j], abs_tol=1e-9)
 
 
+def test_rating_vectors_go_to_few_groups_of_items(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = [(u, int(i), float(rng.integers(1, 6))) for u in range(60) for i in rng.choice(90, size=int(rng.integers(1, 30)), replace=False)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    kept, cut = [], similarity.cut_lineage
+    monkeypatch.setattr(similarity, "cut_lineage", lambda df: kept.append(df) or cut(df))
+    monkeypatch.setattr(similarity, "SUMS_PER_TASK", 180)  # the sums of two items
+
+    def neighbours():
+        return {(r["movie_id"], r["rank"], r["nbr_id"], round(r["distance"], 9)) for r in similarity.item_cosine_neighbors(train, 5).collect()}
+
+    held = neighbours()
+    assert kept[-1].rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(similarity, "RATINGS_PER_TASK", 0)
+    assert neighbours() == held
+    assert kept[-1].rdd.getNumPartitions() >= 45
+
+
 @pytest.mark.parametrize("chunk_items", [3, 7, 10_000])
 def test_item_dot_products_split_hot_user(spark, chunk_items):
     # One viewer rates 40 of 45 items (a third of all rows and more); others rate a few; one rates a single item.
