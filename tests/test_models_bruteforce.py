@@ -163,6 +163,18 @@ def test_tune_k_matches_separate_fits(spark):
         assert math.isclose(curve[k], want, rel_tol=1e-9)
 
 
+def test_tuning_keeps_one_row_per_pair(spark):
+    train = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(6) for i in range(8) if (u + i) % 3], "user_id long, movie_id long, rating double")
+    pairs = spark.createDataFrame([(u, i, 3.0) for u in range(6) for i in range(8) if not (u + i) % 3], "user_id long, movie_id long, rating double")
+    near = similarity.item_cosine_neighbors(train, 5)
+    near = spark.createDataFrame(near.collect(), near.schema)
+    curve = itemknn.tune_k_rmse(pairs, train, near, range(1, 6))
+    assert [r["k"] for r in curve.collect()] == [1, 2, 3, 4, 5]
+    # Pairs are not multiplied by the tried values of k: only the finished curve is taken apart.
+    assert curve._jdf.queryExecution().optimizedPlan().toString().count("Generate") <= 1
+    assert itemknn.tune_k_rmse(pairs.limit(0), train, near, [1, 2]).count() == 0
+
+
 def brute_content_item(split: pd.DataFrame, nb: pd.DataFrame, catalog: list[str], k: int, n: int):
     hist = split[split.part == "train"]
     out = {}
