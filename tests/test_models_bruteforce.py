@@ -7,8 +7,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from recweave.operators import centroids, content, itemknn, metrics, similarity
+from recweave.operators import centroids, content, itemknn, metrics, recommend, similarity
 from recweave.plans import models
 from tests.conftest import data_dir
 
@@ -175,6 +176,25 @@ def test_tuning_keeps_one_row_per_pair(spark):
     assert itemknn.tune_k_rmse(pairs.limit(0), train, near, [1, 2]).count() == 0
 
 
+def test_padded_lists_match_brute_force_and_read_scores_once(spark):
+    rng = np.random.default_rng(4)
+    catalog = [int(i) * 2 for i in range(25)]
+    means = {u: float(rng.integers(0, 4)) for u in range(30)}
+    scores = {(u, int(i)): float(rng.integers(-2, 5)) for u in range(2, 32) for i in rng.choice(catalog, size=int(rng.integers(1, 25)), replace=False)}
+    scored = spark.createDataFrame([(u, i, x) for (u, i), x in scores.items()], "u long, i long, score double").where("score < 98765.5")
+    users = spark.createDataFrame(list(means.items()), "u long, mean double")
+    items = spark.createDataFrame([(i,) for i in catalog], "i long")
+    lists = recommend.top_n_padded(scored, users, items, "u", "i", 6, default=F.col("mean"))
+    assert lists._jdf.queryExecution().optimizedPlan().toString().count("98765.5") == 1
+    got = {(r["u"], r["rank"]): (r["i"], r["score"]) for r in lists.collect()}
+    want = {}
+    for u in range(32):  # users 30 and 31 are not among those to pad
+        row = [(i, scores.get((u, i), means.get(u))) for i in catalog]
+        best = sorted((x for x in row if x[1] is not None), key=lambda x: (-x[1], x[0]))[:6]
+        want |= {(u, rank): x for rank, x in enumerate(best, 1)}
+    assert got == want
+
+
 def brute_content_item(split: pd.DataFrame, nb: pd.DataFrame, catalog: list[str], k: int, n: int):
     hist = split[split.part == "train"]
     out = {}
