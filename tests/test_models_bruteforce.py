@@ -195,6 +195,22 @@ def test_padded_lists_match_brute_force_and_read_scores_once(spark):
     assert got == want
 
 
+def test_scores_of_every_k_stay_with_their_user(spark):
+    parts = [(u, f"b{i}", rank, float(u + i * rank)) for u in range(5) for i in range(4) for rank in range(1, 7) if (u + i + rank) % 3]
+    scores = content._scores_by_k(spark.createDataFrame(parts, "u long, b string, rank int, part double"), [2, 4, 6], "u", "b")
+    # One shuffle, by user, before the rows are counted for every k.
+    plan = scores._jdf.queryExecution().sparkPlan().toString()
+    executed = scores._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange") == 1 and plan.index("Generate") < plan.index("collect_list")
+    got = {(r["k"], r["u"], r["b"]): r["score"] for r in scores.collect()}
+    want: dict = {}
+    for k in (2, 4, 6):
+        for u, b, rank, part in parts:
+            if rank <= k:
+                want[k, u, b] = want.get((k, u, b), 0.0) + part
+    assert got == want
+
+
 def brute_content_item(split: pd.DataFrame, nb: pd.DataFrame, catalog: list[str], k: int, n: int):
     hist = split[split.part == "train"]
     out = {}
