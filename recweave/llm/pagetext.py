@@ -1,16 +1,19 @@
-"""The main text of web pages: marked-up articles, and page differencing where the markup names none.
+"""The main text of web pages by page differencing: what a page has in common with its neighbour is the site's template.
 
-Pages that mark their article (``<article>`` or ``<main>``) are cut by that markup. Every other page is
-compared with the different page of the same host whose URL path is nearest: text lines that both pages have in the
-same order (a longest common subsequence) come from the site's template and are deleted.
+Every page is compared with the different page of the same host whose URL path is nearest. Text lines that both pages
+have in the same order (a longest common subsequence) are template and are deleted. Markup helps where it can: menus,
+headers, adverts and the like never count as text, and a page that marks its article (``<article>`` or ``<main>``) is
+only compared with other such pages, within the article. There, paragraphs, headings, lists and tables are kept even if
+another article repeats them; only text outside of them, such as "share this" in a bare ``<div>``, can be template.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recweave.operators.ordering import ordered_index
-from recweave.session import cut_lineage
+from recweave.session import cut_lineage, new_run_dir
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -32,6 +35,8 @@ BLOCKS = frozenset(
     " form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody tfoot"
     " thead tr ul".split()
 )
+# Elements that hold the prose of an article.
+PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
 # Elements that never hold article text.
 FURNITURE = frozenset("head nav footer aside form menu dialog button select search".split())
 # Words in a class, id or role that name the same things on other elements.
@@ -53,21 +58,27 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def text_lines(page: str) -> tuple[list[str], bool]:
-    """The page's lines of text in order, and whether they come from a marked article.
+    """The page's lines of text in order, and whether they come from a marked article."""
+    lines, _, marked = lines_with_prose(page)
+    return lines, marked
+
+
+def lines_with_prose(page: str) -> tuple[list[str], list[bool], bool]:
+    """The page's lines of text in order, which of them are prose, and whether they come from a marked article.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are left out.
     An element that is never closed ends where an article begins or at the end of the page.
     """
-    lines: dict[str, list[str]] = {"article": [], "main": [], "": []}
+    lines: dict[str, list[tuple[str, bool]]] = {"article": [], "main": [], "": []}
     depth = {"article": 0, "main": 0}
     line: list[str] = []
-    skipping, nested = "", 0
+    skipping, nested, prose = "", 0, False
 
     def end_line() -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            lines["article" if depth["article"] else "main" if depth["main"] else ""].append(text)
+            lines["article" if depth["article"] else "main" if depth["main"] else ""].append((text, prose))
 
     for token in TOKEN.finditer(page):
         tag = token[3]
@@ -88,8 +99,10 @@ def text_lines(page: str) -> tuple[list[str], bool]:
                 continue
         if tag in BLOCKS:
             end_line()
+            prose = tag in PROSE and not closing
         elif tag in ("br", "td", "th"):
             line.append(" ")
+            prose = prose or tag != "br"
         if not closing and tag not in VOID and is_furniture(tag, token[4], any(depth.values())):
             end_line()
             skipping, nested = tag, 1
@@ -97,15 +110,15 @@ def text_lines(page: str) -> tuple[list[str], bool]:
             depth[tag] = max(0, depth[tag] + (-1 if closing else 1))
     end_line()
     found = next((k for k in ("article", "main") if lines[k]), "")
-    return lines[found], bool(found)
+    return [text for text, _ in lines[found]], [prose for _, prose in lines[found]], bool(found)
 
 
-def shared_lines(own: list[str], other: list[str]) -> np.ndarray:
+def shared_lines(own: Sequence, other: Sequence) -> np.ndarray:
     """Which of ``own`` lie on a longest common subsequence of the two lists.
 
     Works on the anti-chains of equal lines (Hunt and Szymanski), so lists without much in common cost little.
     """
-    places: dict[str, list[int]] = {}
+    places: dict = {}
     for j, text in enumerate(other):
         places.setdefault(text, []).append(j)
     tails: list[int] = []
@@ -127,38 +140,63 @@ def shared_lines(own: list[str], other: list[str]) -> np.ndarray:
     return out
 
 
-def without_template(own: list[str], neighbours: list[list[str] | None]) -> list[str]:
-    """``own`` without the lines shared with the first neighbour that lacks some of them.
+def template_lines(own: Sequence, neighbours: Sequence[Sequence | None], prose: Sequence[bool] | None = None) -> np.ndarray:
+    """Which lines of ``own`` are shared with the first neighbour that lacks some of them.
 
-    Neighbours are other texts than ``own``. If each of them has all its lines, the page is nothing but template.
+    Neighbours are other texts than ``own``. If each of them has all its lines, the page is nothing but template. In a
+    marked article, ``prose`` tells which lines are kept in any case; neighbours that share over half of its lines are
+    copies of the article and tell nothing about the template.
     """
-    rest = list(own)
+    gone = np.zeros(len(own), dtype=bool)
     for other in neighbours:
-        if other is not None and len(other):
-            rest = [text for text, gone in zip(own, shared_lines(own, list(other)), strict=True) if not gone]
-            if rest:
+        if other is None or not len(other):
+            continue
+        shared = shared_lines(own, other)
+        if prose is None:
+            gone = shared
+            if not gone.all():
                 break
-    return rest
+        elif 2 * shared.sum() <= len(own):
+            return shared & ~np.asarray(prose, dtype=bool)
+    return gone
 
 
-def _marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
-        texts = ["\n".join(text_lines(page or "")[0]) for page in pages["html"]]
-        yield pages[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
+def without_template(own: list[str], neighbours: list[list[str] | None]) -> list[str]:
+    """``own``, the lines of a page without a marked article, without its template."""
+    return [text for text, gone in zip(own, template_lines(own, neighbours), strict=True) if not gone]
+
+
+def _digest(text: str, size: int) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=size).digest()
+
+
+def _key(lines: list[str], prose: list[bool], marked: bool) -> str:
+    """Equal for pages with the same lines that are judged alike."""
+    return _digest("\n".join([f"{marked} {prose if marked else ''}", *lines]), 16).hex()
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in batches:
-        yield pages.drop(columns="html").assign(lines=[text_lines(page or "")[0] for page in pages["html"]])
+        found = [lines_with_prose(page or "") for page in pages["html"]]
+        yield pages[["page_id", "url", "host"]].assign(key=[_key(*x) for x in found], lines=[lines for lines, _, _ in found])
+
+
+def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pages with text, each line as a number; ``prose`` is null without a marked article."""
+    for pages in batches:
+        found = [lines_with_prose(page or "") for page in pages["html"]]
+        numbers = [np.frombuffer(b"".join(_digest(text, 8) for text in lines), dtype=np.int64) for lines, _, _ in found]
+        out = pages[["host", "place"]].assign(key=[_key(*x) for x in found], marked=[m for _, _, m in found], lines=numbers, prose=[p if m else None for _, p, m in found])
+        yield out[[len(x) > 0 for x in numbers]]
 
 
 def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in batches:
-        texts = []
-        for url, own, *around in zip(*(pages[c] for c in ("place", "lines", "before", "before_lines", "after", "after_lines")), strict=True):
+        gone = []
+        for url, own, prose, *around in zip(*(pages[c] for c in ("place", "lines", "prose", "before", "before_lines", "after", "after_lines")), strict=True):
             near = sorted(((u, lines) for u, lines in (around[:2], around[2:]) if u is not None), key=lambda x: -len(os.path.commonprefix([url, x[0]])))
-            texts.append("\n".join(without_template(list(own), [lines for _, lines in near])))
-        yield pages[["host", "key"]].assign(text=texts, n_chars=[len(t) for t in texts])
+            gone.append(np.flatnonzero(template_lines(own.tolist(), [lines.tolist() for _, lines in near], prose)))
+        yield pages[["host", "key"]].assign(gone=gone)[[len(x) > 0 for x in gone]]
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -168,31 +206,27 @@ def main_text(pages: DataFrame) -> DataFrame:
     decoded. A null or empty page, or one without article text, gives an empty text. Pages with a null URL are
     neighbours of each other. Repeated rows are kept. Other columns of ``pages`` are ignored.
     """
-    pages = pages.select("page_id", "url", "html")
-    bare = F.regexp_replace("html", r"(?is)<!--.*?-->|<(script|style)\b.*?</\1", "")
-    marks = F.coalesce(bare.rlike(r"(?i)<(article|main)[\s/>]"), F.lit(False))
-    schema = "page_id long, url string, text string, n_chars long"
-    marked = pages.where(marks | F.col("html").isNull()).mapInPandas(_marked, schema)
-    rest = pages.where(~marks & F.col("html").isNotNull())
-    if not rest.take(1):
-        return marked
     url, parts = F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+:)?(?://)?([^/?#]*)([^?#]*)"
     host, path = F.lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
-    rest = rest.withColumn("host", host).withColumn("place", F.concat("host", F.lit(" "), path))
-    lines = cut_lineage(rest.mapInPandas(_lines, "page_id long, url string, host string, place string, lines array<string>"))
-    # Copies are compared once, as one page, so that every neighbour has another text.
-    lines = lines.withColumn("key", F.sha2(F.array_join("lines", "\n"), 256))
-    different = lines.where(F.size("lines") > 0).groupBy("host", "key").agg(F.min("place").alias("place"), F.first("lines").alias("lines"))
-    order = cut_lineage(ordered_index(different, "place", ["key"], "at"))
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.concat(host, F.lit(" "), path).alias("place"))
+    outlines = pages.mapInPandas(_outlines, "host string, place string, key string, marked boolean, lines array<long>, prose array<boolean>")
+    # Copies are compared once, as one page, so that every neighbour has another text. Pages with a marked article stand apart.
+    different = outlines.groupBy("host", "key").agg(F.min(F.concat(F.col("marked").cast("string"), F.lit(" "), "place")).alias("place"),
+                                                    F.first("marked").alias("marked"), F.first("lines").alias("lines"), F.first("prose").alias("prose"))
+    order = cut_lineage(ordered_index(cut_lineage(different), "place", ["key"], "at"))
 
     def beside(step: int, name: str) -> DataFrame:
-        renamed = {"host": f"{name}_host", "place": name, "lines": f"{name}_lines"}
+        renamed = {"host": f"{name}_host", "marked": f"{name}_marked", "place": name, "lines": f"{name}_lines"}
         return order.select((F.col("at") + step).alias("at"), *[F.col(c).alias(n) for c, n in renamed.items()])
 
     near = order.join(beside(1, "before"), "at", "left").join(beside(-1, "after"), "at", "left")
     for name in ("before", "after"):
-        near = near.withColumn(name, F.when(F.col(f"{name}_host") == F.col("host"), F.col(name)))
-    near = near.select("host", "key", "place", "lines", "before", "before_lines", "after", "after_lines")
-    texts = near.mapInPandas(_difference, "host string, key string, text string, n_chars long")
-    whole = lines.select("page_id", "url", "host", "key").join(texts, ["host", "key"], "left")
-    return marked.unionByName(whole.select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("n_chars", F.lit(0)).cast("long").alias("n_chars")))
+        near = near.withColumn(name, F.when((F.col(f"{name}_host") == F.col("host")) & (F.col(f"{name}_marked") == F.col("marked")), F.col(name)))
+    near = near.select("host", "key", "place", "lines", "prose", "before", "before_lines", "after", "after_lines")
+    # Written, so that its size is known: where few pages have template lines left, the texts need no shuffle.
+    path = new_run_dir(pages.sparkSession, "template-lines")
+    near.mapInPandas(_difference, "host string, key string, gone array<int>").write.parquet(path)
+    template = pages.sparkSession.read.schema("host string, key string, gone array<int>").parquet(path)
+    texts = pages.mapInPandas(_lines, "page_id long, url string, host string, key string, lines array<string>").join(template, ["host", "key"], "left")
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, at: ~F.array_contains("gone", at)))
+    return texts.select("page_id", "url", F.array_join(kept, "\n").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

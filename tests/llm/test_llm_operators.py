@@ -256,6 +256,16 @@ def test_copies_of_a_page_lose_the_template_too(spark):
     assert out == {**dict.fromkeys(range(5), "Story A"), 5: "Story B", 6: "", 7: ""}
 
 
+def test_marked_articles_lose_template_lines_but_no_repeated_prose(spark):
+    article = "<nav>Menu {0}</nav><article><div>Share this</div><h1>Story {0}</h1><p>Once upon a time<p>it was {0}</p><div>Words of {0}</div></article>"
+    rows = [(i, f"http://h.example/{i}", article.format(i)) for i in range(3)]
+    # A copy of an article with one line more, and a page without a marked article between them.
+    rows += [(3, "http://h.example/1/print", article.format(1) + "<article>Printed</article>"), (4, "http://h.example/1/a", "<p>Share this<p>Alone")]
+    out = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    own = {i: f"Story {i}\nOnce upon a time\nit was {i}\nWords of {i}" for i in range(3)}
+    assert out == {**own, 3: own[1] + "\nPrinted", 4: "Share this\nAlone"}
+
+
 def test_quotes_are_linked_and_removed(spark):
     rows = [(1, 0, "Hello there"), (1, 1, "Hi!\n> Hello  there"), (1, 2, "Fine.\n> Hi!\n> > hello there"), (2, 0, "> Hello there\nlost"), (None, 0, None)]
     out = {(r["conv_id"], r["turn"]): r for r in linked_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()}
